@@ -71,6 +71,7 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
             F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
         )
         .filter(lo_raw.isNotNull())
+        .orderBy("bin")
     )
 
 
