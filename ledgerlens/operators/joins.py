@@ -1,35 +1,51 @@
 """Key lookups that stay balanced when one key holds much of a table.
 
-Joining a fact table to a per-customer table shuffles both on the key, and
-a key that holds a third of the rows (a busy corporate card, the NULL key)
+Joining a fact table to a per-key table shuffles both on the key, and a
+key that holds a third of the rows (a busy corporate card, the NULL key)
 puts a third of the work in one task. ``lookup_join`` avoids that without
 guessing sizes:
 
 1. Count rows per key in the fact table. The count is an algebraic
    aggregate, so it is combined map-side and is itself balanced.
 2. Keys with at least ``max(hot_fraction * rows, min_hot_rows)`` rows are
-   hot. There can be at most ``1 / hot_fraction`` of them, so the hot keys
-   and their matching lookup rows have a proven size bound and are
-   broadcast to every task.
-3. Rows with a hot key are matched against that broadcast copy with no
-   shuffle; all other rows are matched with an ordinary shuffled join,
-   where no key is large.
-
-Adaptive execution's skew handling then has nothing left to split.
+   hot. There can be at most ``1 / hot_fraction`` of them, so the hot-key
+   table has a proven size bound and is broadcast.
+3. Each fact row with a hot key (or a NULL key, which never matches) gets a
+   salt in ``[0, salt_buckets)``; the lookup rows of hot keys are repeated
+   once per salt value. The join on ``(key, salt)`` then spreads a hot key
+   over ``salt_buckets`` tasks, in one shuffle and without branching the
+   plan. Cold keys keep salt 0 and cost nothing extra.
+
+The salt is a hash of the row's position in its input partition, so a
+retried task computes the same salts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_FRACTION = 1e-4
 MIN_HOT_ROWS = 10_000
+SALT_BUCKETS = 512
+
+
+def _keys(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _all_present(keys: list[str]) -> Column:
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return present
 
 
 def hot_keys(
     facts: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     hot_fraction: float = HOT_FRACTION,
     min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
@@ -37,34 +53,49 @@ def hot_keys(
 
     At most ``1 / hot_fraction`` keys qualify, whatever the data size.
     """
-    counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    keys = _keys(key)
+    counts = facts.filter(_all_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     total = facts.select(F.count(F.lit(1))).scalar()
     limit = F.greatest(total * F.lit(hot_fraction), F.lit(float(min_hot_rows)))
-    return counts.filter(F.col("_n") >= limit).select(key)
+    return counts.filter(F.col("_n") >= limit).select(*keys)
 
 
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     how: str = "left",
-    hot_fraction: float = HOT_FRACTION,
-    min_hot_rows: int = MIN_HOT_ROWS,
+    *,
+    hot: DataFrame | None = None,
+    salt_buckets: int = SALT_BUCKETS,
 ) -> DataFrame:
-    """Join ``facts`` to ``lookup`` on ``key`` with hot keys split off.
+    """``facts.join(lookup, key, how)`` with hot keys spread over many tasks.
 
-    ``lookup`` should hold one row per key (a dimension or a per-key
+    ``lookup`` holds at most one row per key (a dimension or a per-key
     summary); ``how`` is ``left``, ``inner``, ``left_semi`` or
-    ``left_anti``. The result is the same as ``facts.join(lookup, key, how)``.
+    ``left_anti``. ``hot`` may pass hot keys computed once from a base
+    table, so chained lookups do not recount the growing result.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys(facts, key, hot_fraction, min_hot_rows).withColumn("_hot", F.lit(True))
-    marked = facts.join(F.broadcast(hot), key, "left")
+    keys = _keys(key)
+    hot_set = (hot if hot is not None else hot_keys(facts, keys)).select(
+        *keys, F.lit(True).alias("_hot")
+    )
     is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    hot_rows = marked.filter(is_hot).drop("_hot")
-    cold_rows = marked.filter(~is_hot).drop("_hot")
-    hot_lookup = lookup.join(F.broadcast(hot.select(key)), key, "left_semi")
-    joined_hot = hot_rows.join(F.broadcast(hot_lookup), key, how)
-    joined_cold = cold_rows.join(lookup, key, how)
-    return joined_hot.unionByName(joined_cold)
+    spread = is_hot | ~_all_present(keys)
+    row_salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(salt_buckets))
+    salted_facts = (
+        facts.join(F.broadcast(hot_set), keys, "left")
+        .withColumn("_salt", F.when(spread, row_salt).otherwise(F.lit(0)).cast("int"))
+        .drop("_hot")
+    )
+    replicas = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
+        F.array(F.lit(0))
+    )
+    salted_lookup = (
+        lookup.join(F.broadcast(hot_set), keys, "left")
+        .withColumn("_salt", F.explode(replicas))
+        .drop("_hot")
+    )
+    return salted_facts.join(salted_lookup, [*keys, "_salt"], how).drop("_salt")
