@@ -247,3 +247,17 @@ def run_approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 def run_approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct customers per merchant category and day."""
     return approx.distinct_customers(_read(spark, data_dir, TRANSACTIONS))
+
+
+def run_customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Behaviour clusters of customers from their transaction history."""
+    from ledgerlens.operators.scoring import customer_segmentation
+
+    return customer_segmentation(_read(spark, data_dir, TRANSACTIONS), _read(spark, data_dir, PROFILES))
+
+
+def run_composite_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A combined amount, velocity, location and merchant risk score per transaction."""
+    from ledgerlens.operators.scoring import composite_risk_score
+
+    return composite_risk_score(_read(spark, data_dir, TRANSACTIONS))
