@@ -35,32 +35,34 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
 
     Bin ``i`` covers ``[lo + i*w, lo + (i+1)*w)``; the maximum belongs to
     the last bin; a constant column spans ``value - 0.5`` to ``value + 0.5``.
-    Empty bins have count 0; no non-null value gives no rows. Min and max
-    are one scalar subquery, bins are counted with a map-side combined
+    Empty bins have count 0; no non-null value gives no rows. The bounds are
+    one aggregate row read once; bins are counted with a map-side combined
     aggregation, and the ``bins`` rows are completed from ``spark.range``.
     """
     x = clean_double(column)
-    bounds = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi"))
-    lo_raw = bounds.select("lo").scalar()
-    hi_raw = bounds.select("hi").scalar()
-    lo = F.when(lo_raw == hi_raw, lo_raw - 0.5).otherwise(lo_raw)
-    hi = F.when(lo_raw == hi_raw, hi_raw + 0.5).otherwise(hi_raw)
-    w = (hi - lo) / F.lit(float(bins))
+    spark = df.sparkSession
+    bounds = df.agg(F.min(x).alias("lo"), F.max(x).alias("hi")).first()
+    schema = "bin int, bin_start double, bin_end double, row_count bigint"
+    if bounds.lo is None:
+        return spark.createDataFrame([], schema)
+    lo, hi = float(bounds.lo), float(bounds.hi)
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    w = (hi - lo) / bins
 
     def edge(i: Column) -> Column:
-        return lo + i.cast("double") * w
+        return F.lit(lo) + i.cast("double") * F.lit(w)
 
-    guess = F.least(F.greatest(F.floor((x - lo) / w), F.lit(0)), F.lit(bins - 1)).cast("int")
+    guess = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(w)), F.lit(0)), F.lit(bins - 1))
+    binned = df.filter(x.isNotNull()).select(x.alias("_x"), guess.cast("int").alias("_g"))
     # Correct the floor by one where rounding put a value on the wrong side
     # of an edge, so membership agrees with the edges reported.
-    down = F.when((guess > 0) & (x < edge(guess)), guess - 1).otherwise(guess)
-    up = F.when((down < bins - 1) & (x >= edge(down + 1)), down + 1).otherwise(down)
-    counts = (
-        df.filter(x.isNotNull())
-        .groupBy(up.alias("bin"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
+    xv, g = F.col("_x"), F.col("_g")
+    down = binned.select(
+        "_x", F.when((g > 0) & (xv < edge(g)), g - 1).otherwise(g).alias("_g")
     )
-    spark = df.sparkSession
+    up = F.when((g < bins - 1) & (xv >= edge(g + 1)), g + 1).otherwise(g)
+    counts = down.groupBy(up.alias("bin")).agg(F.count(F.lit(1)).alias("row_count"))
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (
         all_bins.join(counts, "bin", "left")
@@ -70,7 +72,6 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
             edge(F.col("bin") + 1).alias("bin_end"),
             F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
         )
-        .filter(lo_raw.isNotNull())
         .orderBy("bin")
     )
 

@@ -22,6 +22,9 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 
 MISSING_TOKENS = ("NA", "N/A", "null", "NaN")
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# A null marker no field can hold, so only an empty unquoted field reads as
+# NULL and a quoted empty field stays an empty text.
+NO_TOKEN = "\u0000"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -66,6 +69,8 @@ def read_csv(
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
+        .option("nullValue", NO_TOKEN)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
