@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clean_double, parse_ymd_strict
 from ledgerlens.functions.features import normalize_features as normalize_payload
+from ledgerlens.operators.quantiles import exact_quantiles
 
 LOAN_NUMBERS = ("loan_amount", "annual_income", "debt_to_income_ratio", "credit_score")
 
@@ -41,31 +42,42 @@ def clean_numeric(
     values above it become ``c``. There is no lower cap, and a column with
     no value stays NULL. Listed columns become doubles.
 
-    Quantiles are exact (linear interpolation) by default. An exact
-    quantile keeps each distinct value of the column in its aggregation
-    buffer; with ``approx_accuracy`` the Greenwald-Khanna sketch of
-    ``percentile_approx`` is used instead, whose rank error is at most
-    ``n / approx_accuracy`` and whose memory is fixed.
-
-    Each statistic is a scalar subquery: the medians in one pass, the caps
-    of the filled columns in a second, then one projection.
+    Quantiles are exact (linear interpolation) by default, computed with
+    ``exact_quantiles``; the NULLs' median copies are added as weighted
+    counts, so the filled column is never materialised. With
+    ``approx_accuracy`` the Greenwald-Khanna sketch of ``percentile_approx``
+    is used instead, whose rank error is at most ``n / approx_accuracy``
+    and whose memory is fixed. Either way each statistic is a scalar
+    subquery and the result is one projection of the input.
     """
     present = [c for c in columns if c in df.columns]
     if not present:
         return df
     xs = {c: clean_double(c) for c in present}
-
-    def quantile(x: Column, q: float) -> Column:
-        if approx_accuracy is None:
-            return F.percentile(x, F.lit(q))
-        return F.percentile_approx(x, F.lit(q), F.lit(approx_accuracy))
-
-    medians = df.agg(*[quantile(xs[c], 0.5).alias(c) for c in present])
-    fill = {c: medians.select(c).scalar() for c in present}
-    filled = {c: F.coalesce(xs[c], fill[c]) for c in present}
-    caps = df.agg(*[quantile(filled[c], upper_quantile).alias(c) for c in present])
-    cap = {c: caps.select(c).scalar() for c in present}
-    return df.withColumns({c: _cap(filled[c], cap[c]) for c in present})
+    if approx_accuracy is not None:
+        medians = df.agg(
+            *[F.percentile_approx(xs[c], 0.5, approx_accuracy).alias(c) for c in present]
+        )
+        fill = {c: medians.select(c).scalar() for c in present}
+        filled = {c: F.coalesce(xs[c], fill[c]) for c in present}
+        caps = df.agg(
+            *[
+                F.percentile_approx(filled[c], upper_quantile, approx_accuracy).alias(c)
+                for c in present
+            ]
+        )
+        cap = {c: caps.select(c).scalar() for c in present}
+        return df.withColumns({c: _cap(filled[c], cap[c]) for c in present})
+    total = df.select(F.count(F.lit(1))).scalar()
+    cleaned = {}
+    for c in present:
+        median = exact_quantiles(df, c, [0.5])
+        m = median.select("q0").scalar()
+        # The filled column is the values plus one copy of the median per NULL.
+        fills = median.select(F.col("q0").alias("_v"), (total - F.col("n")).alias("_c"))
+        cap = exact_quantiles(df, c, [upper_quantile], extra=fills).select("q0").scalar()
+        cleaned[c] = _cap(F.coalesce(xs[c], m), cap)
+    return df.withColumns(cleaned)
 
 
 def normalize_features(

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.buckets import bucket_label, parse_width
 from ledgerlens.functions.columns import clean_double, round_half_even, sum_or_zero
+from ledgerlens.operators.quantiles import exact_quantiles
 
 
 def _amount_filter(df: DataFrame, amount: str, threshold: float | None) -> DataFrame:
@@ -88,36 +89,45 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of columns.
 
     Quartiles are exact and interpolated linearly at ``q * (n - 1)``, unlike
-    ``DataFrame.summary``, which approximates them. One aggregation pass
-    computes everything; the result has one row per statistic, ``stat``
-    first, then one double column per input column.
+    ``DataFrame.summary``, which approximates them; they come from
+    ``exact_quantiles``, which never holds a column in one task. Each
+    column's statistics become ``(stat, value)`` rows, and the columns are
+    joined on ``stat``. One row per statistic, in the usual order.
     """
     if not columns:
         raise ValueError("describe needs at least one column")
-    aggs: list[Column] = []
+    spark = df.sparkSession
+    order = spark.createDataFrame(
+        [(i, s) for i, s in enumerate(DESCRIBE_STATS)], "_order int, stat string"
+    )
+    out = order
     for c in columns:
         x = clean_double(c)
-        aggs += [
-            F.count(x).cast("double").alias(f"{c}__count"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"),
-            F.min(x).alias(f"{c}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    stats = df.agg(*aggs)
-
-    def cell(c: str, stat: str) -> Column:
-        quart = {"25%": 0, "50%": 1, "75%": 2}
-        if stat in quart:
-            return F.col(f"{c}__q")[quart[stat]]
-        return F.col(f"{c}__{stat}")
-
-    rows = [
-        F.struct(F.lit(stat).alias("stat"), *[cell(c, stat).alias(c) for c in columns])
-        for stat in DESCRIBE_STATS
-    ]
-    return stats.select(F.inline(F.array(*rows)))
+        moments = df.agg(
+            F.count(x).cast("double").alias("count"),
+            F.avg(x).alias("mean"),
+            F.stddev_samp(x).alias("std"),
+            F.min(x).alias("min"),
+            F.max(x).alias("max"),
+        )
+        quartiles = exact_quantiles(df, c, [0.25, 0.5, 0.75]).select(
+            F.col("q0").alias("25%"), F.col("q1").alias("50%"), F.col("q2").alias("75%")
+        )
+
+        def long(frame: DataFrame, names: Sequence[str]) -> DataFrame:
+            return frame.select(
+                F.inline(
+                    F.array(
+                        *[F.struct(F.lit(n).alias("stat"), F.col(f"`{n}`").alias(c)) for n in names]
+                    )
+                )
+            )
+
+        values = long(moments, ["count", "mean", "std", "min", "max"]).unionByName(
+            long(quartiles, ["25%", "50%", "75%"])
+        )
+        out = out.join(values, "stat", "left")
+    return out.orderBy("_order").select("stat", *columns)
 
 
 def _zscore(df: DataFrame, feature: str) -> Column:

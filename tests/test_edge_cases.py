@@ -292,3 +292,37 @@ def test_all_tables_have_declared_keys():
         "prediction_id",
         "transaction_id",
     ]
+
+
+def test_exact_quantiles_match_spark_percentile(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators.quantiles import exact_quantiles
+
+    rng = random.Random(5)
+    rows = [(rng.choice("abc"), rng.choice([None, rng.random() * 100, float(rng.randint(0, 9))])) for _ in range(3000)]
+    rows += [("a", 7.0)] * 1000
+    df = spark.createDataFrame(rows, "g string, x double")
+    qs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.99, 1.0]
+    got = {r.g: r for r in exact_quantiles(df, "x", qs, ["g"], buckets=7).collect()}
+    want = df.groupBy("g").agg(
+        F.count("x").alias("n"), *[F.percentile("x", q).alias(f"q{i}") for i, q in enumerate(qs)]
+    )
+    for r in want.collect():
+        assert got[r.g].n == r.n
+        for i in range(len(qs)):
+            assert got[r.g][f"q{i}"] == pytest.approx(r[f"q{i}"], rel=1e-12)
+
+
+def test_exact_quantiles_weights_and_extra_copies(spark):
+    from ledgerlens.operators.quantiles import exact_quantiles
+
+    df = spark.createDataFrame([(1.0, 2), (3.0, 1)], "x double, w long")
+    extra = spark.createDataFrame([(2.0, 1)], "_v double, _c long")
+    r = exact_quantiles(df, "x", [0.5], weight="w", extra=extra).first()
+    # values 1, 1, 2, 3: the median is 1.5
+    assert (r.n, r.q0) == (4, 1.5)
+    empty = spark.createDataFrame([(None,)], "x double")
+    assert exact_quantiles(empty, "x", [0.5]).count() == 0
