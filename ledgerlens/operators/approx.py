@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clean_double
+from ledgerlens.operators.profiling import hll_lg_k
 
 
 def amount_quantiles(
@@ -35,12 +36,18 @@ def amount_quantiles(
 def distinct_customers(
     txns: DataFrame, rsd: float = 0.01, *, merchant: str = "merchant_category"
 ) -> DataFrame:
-    """Per merchant category and day: rows and HyperLogLog distinct customers."""
+    """Per merchant category and day: rows and HyperLogLog distinct customers.
+
+    Each group keeps one DataSketches HLL sketch (a compact binary value
+    merged map-side) sized for relative error ``rsd``.
+    """
     return (
         txns.filter(F.col(merchant).isNotNull() & F.col("transaction_date").isNotNull())
         .groupBy(merchant, F.to_date("transaction_date").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("txn_count"),
-            F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+            F.coalesce(
+                F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", hll_lg_k(rsd))), F.lit(0)
+            ).alias("approx_customers"),
         )
     )

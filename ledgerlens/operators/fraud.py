@@ -25,9 +25,11 @@ from ledgerlens.operators.quantiles import exact_quantiles
 
 
 def _amount_filter(df: DataFrame, amount: str, threshold: float | None) -> DataFrame:
-    # A threshold of 0 or None means "no filter".
+    # A threshold of 0 or None means "no filter". NaN is missing, not large;
+    # the plain comparison is pushed down to the Parquet scan.
     if threshold:
-        return df.filter(clean_double(amount) > F.lit(float(threshold)))
+        x = F.col(amount)
+        return df.filter((x > F.lit(float(threshold))) & ~F.isnan(x.cast("double")))
     return df
 
 

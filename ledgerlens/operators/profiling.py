@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -121,6 +122,16 @@ def column_ranges(
     return out
 
 
+def hll_lg_k(rsd: float) -> int:
+    """Register-count exponent of an HLL sketch with relative error ``rsd``.
+
+    The relative standard error of HLL with ``2**k`` registers is about
+    ``1.04 / sqrt(2**k)``; sketches allow ``k`` from 4 to 21.
+    """
+    k = math.ceil(math.log2((1.04 / rsd) ** 2))
+    return min(max(k, 4), 21)
+
+
 def quality_report(
     df: DataFrame,
     cardinality_limit: float = 0.95,
@@ -132,15 +143,16 @@ def quality_report(
     non-null values divided by the row count exceed ``cardinality_limit``;
     each flag costs 5 points. ``issues`` lists ``High cardinality in COL``
     in column order. With ``approx_rsd`` the distinct counts are HyperLogLog
-    estimates of that relative standard deviation, whose memory does not
-    grow with the data; otherwise they are exact.
+    estimates (DataSketches, one compact binary sketch per column) sized for
+    that relative standard deviation, whose memory does not grow with the
+    data; otherwise they are exact.
     """
     strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
     def distinct(c: str) -> Column:
         if approx_rsd is None:
             return F.count_distinct(F.col(c))
-        return F.approx_count_distinct(F.col(c), approx_rsd)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), hll_lg_k(approx_rsd)))
 
     stats = df.agg(
         F.count(F.lit(1)).alias("row_count"),
