@@ -86,6 +86,7 @@ def stepped_up_auth_flags(
         "transaction_id",
         "customer_id",
         "transaction_date",
+        *(["fraud_flag"] if all_rows else []),
         F.coalesce(F.col("high_risk_location"), F.lit(False)).alias("high_risk_location"),
         F.coalesce(zscore > F.lit(z_threshold), F.lit(False)).alias("unusual_amount"),
         F.coalesce(F.col("velocity_breach"), F.lit(False)).alias("velocity_breach"),
@@ -101,3 +102,27 @@ def stepped_up_auth_flags(
         | F.col("velocity_breach")
         | F.col("new_category")
     )
+
+
+RULES = ("high_risk_location", "unusual_amount", "velocity_breach", "new_category")
+
+
+def alert_precision(txns: DataFrame, **limits) -> DataFrame:
+    """Per rule: transactions it flags, how many are fraud, and that share.
+
+    One pass over the flagged rows unpivots the four rules, so each rule's
+    counts are one algebraic aggregate; rows with an unknown fraud flag
+    count as flagged but not in the share.
+    """
+    flags = stepped_up_auth_flags(txns, all_rows=True, **limits)
+    per_rule = flags.select(
+        F.inline(
+            F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("hit")) for r in RULES])
+        ),
+        clean_double("fraud_flag").alias("_fraud"),
+    ).filter(F.col("hit"))
+    return per_rule.groupBy("rule").agg(
+        F.count(F.lit(1)).alias("flagged"),
+        F.coalesce(F.sum("_fraud"), F.lit(0.0)).cast("long").alias("frauds"),
+        F.avg("_fraud").alias("precision"),
+    )

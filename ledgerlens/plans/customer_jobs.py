@@ -202,7 +202,7 @@ def run_stepped_up_auth_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.stepped_up_auth_flags(_read(spark, data_dir, TRANSACTIONS))
 
 
-STEPPED_UP_AUTH_FLAGS_SQL = """
+FLAG_ROWS_SQL = """
 WITH t AS (SELECT *, date_trunc('hour', transaction_date) AS h FROM card_transactions),
 loc AS (SELECT location FROM t WHERE location IS NOT NULL GROUP BY location
         HAVING count(transaction_id) >= 100 AND avg(fraud_flag) >= 0.1),
@@ -214,7 +214,7 @@ f AS (SELECT customer_id, merchant_category, min(transaction_date) AS first_seen
 c AS (SELECT customer_id, min(transaction_date) AS first_txn FROM t
       WHERE customer_id IS NOT NULL GROUP BY 1),
 flags AS (
-  SELECT t.transaction_id, t.customer_id, t.transaction_date,
+  SELECT t.transaction_id, t.customer_id, t.transaction_date, t.fraud_flag,
     loc.location IS NOT NULL AS high_risk_location,
     coalesce(s.sd <> 0 AND abs(t.amount - s.m) / s.sd > 3, false) AS unusual_amount,
     v.customer_id IS NOT NULL AS velocity_breach,
@@ -225,7 +225,12 @@ flags AS (
   LEFT JOIN v ON v.customer_id = t.customer_id AND v.h = t.h
   LEFT JOIN f ON f.customer_id = t.customer_id AND f.merchant_category = t.merchant_category
   LEFT JOIN c ON c.customer_id = t.customer_id)
-SELECT * FROM flags WHERE high_risk_location OR unusual_amount OR velocity_breach OR new_category
+"""
+
+STEPPED_UP_AUTH_FLAGS_SQL = FLAG_ROWS_SQL + """
+SELECT transaction_id, customer_id, transaction_date, high_risk_location, unusual_amount,
+  velocity_breach, new_category
+FROM flags WHERE high_risk_location OR unusual_amount OR velocity_breach OR new_category
 """
 
 
@@ -261,3 +266,19 @@ def run_composite_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlens.operators.scoring import composite_risk_score
 
     return composite_risk_score(_read(spark, data_dir, TRANSACTIONS))
+
+
+def run_fraud_alert_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stepped-up authentication rule, the share of its flags that are fraud."""
+    return alerts.alert_precision(_read(spark, data_dir, TRANSACTIONS))
+
+
+FRAUD_ALERT_PRECISION_SQL = FLAG_ROWS_SQL + """,
+r AS (SELECT 'high_risk_location' AS rule, fraud_flag FROM flags WHERE high_risk_location
+      UNION ALL SELECT 'unusual_amount', fraud_flag FROM flags WHERE unusual_amount
+      UNION ALL SELECT 'velocity_breach', fraud_flag FROM flags WHERE velocity_breach
+      UNION ALL SELECT 'new_category', fraud_flag FROM flags WHERE new_category)
+SELECT rule, count(*) AS flagged, CAST(coalesce(sum(fraud_flag), 0) AS BIGINT) AS frauds,
+  avg(fraud_flag) AS precision
+FROM r GROUP BY rule
+"""

@@ -111,3 +111,18 @@ def test_stored_facts_are_partitioned_by_month(spark, sf0001):
     with contextlib.redirect_stdout(buf):
         facts.filter("month = date'2025-03-01'").explain()
     assert "PartitionFilters: [isnotnull(month" in buf.getvalue()
+
+
+def test_quarantine_summary_accounts_for_every_rejection(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    warehouse = load_jobs.new_warehouse(spark)
+    summary = {r.table_name: r.rejected_rows for r in load_folder(spark, odd_dir, warehouse).collect()}
+    per_reason = load_jobs.quarantine_summary(warehouse).cache()
+    stored = warehouse.table("quarantine").groupBy("table_name").agg(F.sum("copies").alias("n"))
+    by_raw = {t.raw: t.name for t in WAREHOUSE}
+    for r in stored.collect():
+        assert r.n == summary[by_raw[r.table_name]]
+    reasons = {r.reason for r in per_reason.collect()}
+    assert {"duplicate_key", "unknown_customer", "bad_features"} <= reasons
+    assert per_reason.filter("rejected_rows < distinct_rows").count() == 0
