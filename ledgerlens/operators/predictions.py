@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.buckets import month_start
 from ledgerlens.functions.columns import clean_double, parse_ymd_strict
+from ledgerlens.operators.quantiles import running_totals
 
 POSITIVE_OUTCOMES = ("fraud", "defaulted")
 NEGATIVE_OUTCOMES = ("legitimate", "repaid")
@@ -36,10 +37,9 @@ def score_auc(df: DataFrame) -> DataFrame:
     The score is ``fraud_probability`` for fraud models and ``risk_score``
     for credit models. AUC is the share of (positive, negative) pairs where
     the positive scores higher, ties counting one half. Rows are first
-    counted per version and distinct score (map-side combined); the
-    running count of negatives below each score is then a window over those
-    distinct scores only, whose number is bounded by the score's precision
-    rather than by the row count.
+    counted per version and distinct score (map-side combined); the count
+    of negatives below each score is a bucketed running sum over those
+    distinct scores (``running_totals``), so no version is held in one task.
     """
     score = F.when(F.col("prediction_type") == "fraud", clean_double("fraud_probability")).when(
         F.col("prediction_type") == "credit_default", clean_double("risk_score")
@@ -55,12 +55,10 @@ def score_auc(df: DataFrame) -> DataFrame:
     per_score = labelled.groupBy("model_version", "score").agg(
         F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")
     )
-    below = Window.partitionBy("model_version").orderBy("score").rowsBetween(
-        Window.unboundedPreceding, -1
+    with_running, _ = running_totals(per_score, ["model_version"], "score", "neg")
+    wins = with_running.withColumn("neg_below", F.col("_cum") - F.col("neg")).withColumn(
+        "wins", F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
     )
-    wins = per_score.withColumn(
-        "neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0))
-    ).withColumn("wins", F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg")))
     return wins.groupBy("model_version").agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),

@@ -32,6 +32,50 @@ from ledgerlens.functions.columns import clean_double
 RANGE_BUCKETS = 64
 
 
+def running_totals(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    amount: str,
+    *,
+    buckets: int = RANGE_BUCKETS,
+) -> tuple[DataFrame, DataFrame]:
+    """Running sum of ``amount`` within each group in ``order`` order, distributed.
+
+    ``df`` holds one row per group and distinct ``order`` value. Returns the
+    rows with ``_cum`` (the inclusive running sum) and the per-group bucket
+    totals (``keys, _bucket, _bucket_total``). The order values are cut into
+    buckets at approximate quantiles of the values (a fixed-size array read
+    once), so each window holds one bucket of one group, and a running sum
+    over the few bucket rows of a group gives each bucket's offset.
+    """
+    keys = list(keys)
+    cuts = [i / buckets for i in range(1, buckets)]
+    found = df.select(F.percentile_approx(order, cuts, 10_000)).first()[0] or []
+    if found:
+        bounds = F.array(*[F.lit(float(b)) for b in sorted(set(found))])
+        ranged = df.withColumn("_bucket", F.size(F.filter(bounds, lambda b: b < F.col(order))))
+    else:
+        ranged = df.withColumn("_bucket", F.lit(0))
+    totals = ranged.groupBy(*keys, "_bucket").agg(F.sum(amount).alias("_bucket_total"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys,
+        "_bucket",
+        F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"),
+    )
+    running = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cumulative = (
+        ranged.withColumn("_cum", F.sum(amount).over(running))
+        .join(offsets, [*keys, "_bucket"])
+        .withColumn("_cum", F.col("_cum") + F.col("_offset"))
+        .drop("_offset")
+    )
+    return cumulative, totals
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str | Column,
@@ -68,33 +112,8 @@ def exact_quantiles(
             .groupBy(*keys, "_v")
             .agg(F.sum("_c").alias("_c"))
         )
-    # Bucket boundaries: approximate quantiles of the distinct values, one
-    # array of ``buckets - 1`` numbers. A value's bucket is how many
-    # boundaries lie below it, so buckets follow value order and hold
-    # similar numbers of distinct values.
-    cuts = [i / buckets for i in range(1, buckets)]
-    found = counts.select(F.percentile_approx("_v", cuts, 10_000)).first()[0] or []
-    bounds = F.array(*[F.lit(float(b)) for b in sorted(set(found))]) if found else None
-    if bounds is None:
-        ranged = counts.withColumn("_bucket", F.lit(0))
-    else:
-        ranged = counts.withColumn(
-            "_bucket", F.size(F.filter(bounds, lambda b: b < F.col("_v")))
-        )
-    totals = ranged.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_bucket_n"))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        "_bucket",
-        F.coalesce(F.sum("_bucket_n").over(before), F.lit(0)).alias("_offset"),
-    )
-    running = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cumulative = ranged.withColumn("_cum", F.sum("_c").over(running)).join(
-        offsets, [*keys, "_bucket"]
-    ).withColumn("_cum", F.col("_cum") + F.col("_offset"))
-    sizes = totals.groupBy(*keys).agg(F.sum("_bucket_n").alias("n"))
+    cumulative, totals = running_totals(counts, keys, "_v", "_c", buckets=buckets)
+    sizes = totals.groupBy(*keys).agg(F.sum("_bucket_total").alias("n"))
     ranked = cumulative.join(sizes, keys)
     aggs: list[Column] = []
     for i, q in enumerate(quantiles):
