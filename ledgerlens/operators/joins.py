@@ -16,8 +16,10 @@ guessing sizes:
    over ``salt_buckets`` tasks, in one shuffle and without branching the
    plan. Cold keys keep salt 0 and cost nothing extra.
 
-The salt is a hash of the row's position in its input partition, so a
-retried task computes the same salts.
+The salt is a hash of the row's position in its input partition. Whatever
+salt a row gets, it meets an identical replica of its lookup row, so the
+result never depends on the salt, even when a retried task sees its rows
+in another order.
 """
 
 from __future__ import annotations
