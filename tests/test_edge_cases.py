@@ -326,3 +326,19 @@ def test_exact_quantiles_weights_and_extra_copies(spark):
     assert (r.n, r.q0) == (4, 1.5)
     empty = spark.createDataFrame([(None,)], "x double")
     assert exact_quantiles(empty, "x", [0.5]).count() == 0
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_join_with_hot_keys_equals_plain_join(spark, how):
+    from ledgerlens.operators.joins import hot_keys, lookup_join
+
+    facts = spark.createDataFrame(
+        [("HOT", i) for i in range(300)] + [("C2", 1), ("C3", 2), (None, 3), (None, 4), ("GONE", 5)],
+        "customer_id string, v int",
+    )
+    lookup = spark.createDataFrame([("HOT", "x"), ("C2", "y"), ("C3", None)], "customer_id string, seg string")
+    hot = hot_keys(facts, "customer_id", hot_fraction=0.1, min_hot_rows=2)
+    assert [r.customer_id for r in hot.collect()] == ["HOT"]
+    got = lookup_join(facts, lookup, "customer_id", how, hot=hot, salt_buckets=16)
+    want = facts.join(lookup, "customer_id", how)
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
