@@ -47,8 +47,9 @@ def clean_numeric(
     counts, so the filled column is never materialised. With
     ``approx_accuracy`` the Greenwald-Khanna sketch of ``percentile_approx``
     is used instead, whose rank error is at most ``n / approx_accuracy``
-    and whose memory is fixed. Either way each statistic is a scalar
-    subquery and the result is one projection of the input.
+    and whose memory is fixed. The exact path runs one rank search for all
+    columns and reads back one median and one cap per column; the result is
+    one projection of the input.
     """
     present = [c for c in columns if c in df.columns]
     if not present:
@@ -68,14 +69,29 @@ def clean_numeric(
         )
         cap = {c: caps.select(c).scalar() for c in present}
         return df.withColumns({c: _cap(filled[c], cap[c]) for c in present})
-    total = df.select(F.count(F.lit(1))).scalar()
+    # All columns share one rank search: stacked as (column, value) rows and
+    # grouped by column. The results are one row per column, read once.
+    stacked = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), xs[c].alias("_x")) for c in present]))
+    )
+    total = df.count()
+    medians = {
+        r["_col"]: (r["q0"], r["n"])
+        for r in exact_quantiles(stacked, "_x", [0.5], ["_col"]).collect()
+    }
+    fills = df.sparkSession.createDataFrame(
+        [(c, float(m), total - n) for c, (m, n) in medians.items()], "_col string, _v double, _c long"
+    )
+    caps = {
+        r["_col"]: r["q0"]
+        for r in exact_quantiles(stacked, "_x", [upper_quantile], ["_col"], extra=fills).collect()
+    }
     cleaned = {}
     for c in present:
-        median = exact_quantiles(df, c, [0.5])
-        m = median.select("q0").scalar()
-        # The filled column is the values plus one copy of the median per NULL.
-        fills = median.select(F.col("q0").alias("_v"), (total - F.col("n")).alias("_c"))
-        cap = exact_quantiles(df, c, [upper_quantile], extra=fills).select("q0").scalar()
+        if c not in medians:
+            cleaned[c] = xs[c]
+            continue
+        m, cap = F.lit(float(medians[c][0])), F.lit(float(caps[c]))
         cleaned[c] = _cap(F.coalesce(xs[c], m), cap)
     return df.withColumns(cleaned)
 

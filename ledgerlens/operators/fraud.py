@@ -92,44 +92,44 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Quartiles are exact and interpolated linearly at ``q * (n - 1)``, unlike
     ``DataFrame.summary``, which approximates them; they come from
-    ``exact_quantiles``, which never holds a column in one task. Each
-    column's statistics become ``(stat, value)`` rows, and the columns are
-    joined on ``stat``. One row per statistic, in the usual order.
+    ``exact_quantiles``, which never holds a column in one task, run once
+    for all columns stacked as ``(column, value)`` rows. Moments are one
+    aggregate row. The eight statistics per column are read back (a fixed,
+    small result) and returned as one row per statistic, in the usual order.
     """
     if not columns:
         raise ValueError("describe needs at least one column")
     spark = df.sparkSession
-    order = spark.createDataFrame(
-        [(i, s) for i, s in enumerate(DESCRIBE_STATS)], "_order int, stat string"
-    )
-    out = order
-    for c in columns:
-        x = clean_double(c)
-        moments = df.agg(
-            F.count(x).cast("double").alias("count"),
-            F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"),
-            F.min(x).alias("min"),
-            F.max(x).alias("max"),
-        )
-        quartiles = exact_quantiles(df, c, [0.25, 0.5, 0.75]).select(
-            F.col("q0").alias("25%"), F.col("q1").alias("50%"), F.col("q2").alias("75%")
-        )
-
-        def long(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-            return frame.select(
-                F.inline(
-                    F.array(
-                        *[F.struct(F.lit(n).alias("stat"), F.col(f"`{n}`").alias(c)) for n in names]
-                    )
-                )
+    xs = {c: clean_double(c) for c in columns}
+    moments = df.agg(
+        *[
+            agg.alias(f"{stat}__{i}")
+            for i, c in enumerate(columns)
+            for stat, agg in (
+                ("count", F.count(xs[c]).cast("double")),
+                ("mean", F.avg(xs[c])),
+                ("std", F.stddev_samp(xs[c])),
+                ("min", F.min(xs[c])),
+                ("max", F.max(xs[c])),
             )
-
-        values = long(moments, ["count", "mean", "std", "min", "max"]).unionByName(
-            long(quartiles, ["25%", "50%", "75%"])
-        )
-        out = out.join(values, "stat", "left")
-    return out.orderBy("_order").select("stat", *columns)
+        ]
+    ).first()
+    stacked = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), xs[c].alias("_x")) for c in columns]))
+    )
+    quartiles = {
+        r["_col"]: r for r in exact_quantiles(stacked, "_x", [0.25, 0.5, 0.75], ["_col"]).collect()
+    }
+
+    def value(stat: str, i: int, c: str) -> float | None:
+        if stat in ("25%", "50%", "75%"):
+            q = quartiles.get(c)
+            return None if q is None else q[f"q{('25%', '50%', '75%').index(stat)}"]
+        return moments[f"{stat}__{i}"]
+
+    rows = [(stat, *[value(stat, i, c) for i, c in enumerate(columns)]) for stat in DESCRIBE_STATS]
+    schema = ", ".join(["stat string", *[f"`{c}` double" for c in columns]])
+    return spark.createDataFrame(rows, schema)
 
 
 def _zscore(df: DataFrame, feature: str) -> Column:

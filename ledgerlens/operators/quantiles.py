@@ -43,14 +43,16 @@ def running_totals(
     """Running sum of ``amount`` within each group in ``order`` order, distributed.
 
     ``df`` holds one row per group and distinct ``order`` value. Returns the
-    rows with ``_cum`` (the inclusive running sum) and the per-group bucket
-    totals (``keys, _bucket, _bucket_total``). The order values are cut into
+    rows with ``_cum`` (the inclusive running sum) and ``_group_total``, and
+    the per-group bucket totals (``keys, _bucket, _bucket_total``). The order values are cut into
     buckets at approximate quantiles of the values (a fixed-size array read
     once), so each window holds one bucket of one group, and a running sum
     over the few bucket rows of a group gives each bucket's offset.
     """
     keys = list(keys)
     cuts = [i / buckets for i in range(1, buckets)]
+    # The cut points are one small array, read once; a value's bucket is the
+    # number of cut points below it.
     found = df.select(F.percentile_approx(order, cuts, 10_000)).first()[0] or []
     if found:
         bounds = F.array(*[F.lit(float(b)) for b in sorted(set(found))])
@@ -63,6 +65,7 @@ def running_totals(
         *keys,
         "_bucket",
         F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_bucket_total").over(Window.partitionBy(*keys)).alias("_group_total"),
     )
     running = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -112,9 +115,8 @@ def exact_quantiles(
             .groupBy(*keys, "_v")
             .agg(F.sum("_c").alias("_c"))
         )
-    cumulative, totals = running_totals(counts, keys, "_v", "_c", buckets=buckets)
-    sizes = totals.groupBy(*keys).agg(F.sum("_bucket_total").alias("n"))
-    ranked = cumulative.join(sizes, keys)
+    cumulative, _ = running_totals(counts, keys, "_v", "_c", buckets=buckets)
+    ranked = cumulative.withColumnRenamed("_group_total", "n")
     aggs: list[Column] = []
     for i, q in enumerate(quantiles):
         pos = F.lit(float(q)) * (F.col("n") - 1)

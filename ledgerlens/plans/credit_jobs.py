@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import credit, fraud
+from ledgerlens.plans import reports
 from ledgerlens.sources.tables import APPLICATIONS, read_raw
 
 ANOMALY_FEATURES = ("loan_amount", "annual_income", "debt_to_income_ratio")
@@ -146,6 +147,4 @@ FROM a WHERE d IS NOT NULL GROUP BY 1
 
 def run_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit analysis end to end, as one long table of sections."""
-    from ledgerlens.plans.reports import credit_report
-
-    return credit_report(_applications(spark, data_dir))
+    return reports.credit_report(_applications(spark, data_dir))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import alerts, approx, arrival, customers
+from ledgerlens.operators import alerts, approx, arrival, customers, scoring
 from ledgerlens.sources.tables import (
     APPLICATIONS,
     BUREAU,
@@ -256,16 +256,12 @@ def run_approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFra
 
 def run_customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Behaviour clusters of customers from their transaction history."""
-    from ledgerlens.operators.scoring import customer_segmentation
-
-    return customer_segmentation(_read(spark, data_dir, TRANSACTIONS), _read(spark, data_dir, PROFILES))
+    return scoring.customer_segmentation(_read(spark, data_dir, TRANSACTIONS), _read(spark, data_dir, PROFILES))
 
 
 def run_composite_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """A combined amount, velocity, location and merchant risk score per transaction."""
-    from ledgerlens.operators.scoring import composite_risk_score
-
-    return composite_risk_score(_read(spark, data_dir, TRANSACTIONS))
+    return scoring.composite_risk_score(_read(spark, data_dir, TRANSACTIONS))
 
 
 def run_fraud_alert_precision(spark: SparkSession, data_dir: str) -> DataFrame:

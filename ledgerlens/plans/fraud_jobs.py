@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import fraud, profiling
+from ledgerlens.plans import reports
 from ledgerlens.sources.tables import TRANSACTIONS, read_raw
 
 HIGH_VALUE_AMOUNT = 1000.0
@@ -232,7 +233,5 @@ def run_fraud_notebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ``(section, item, metric, value)`` rows so the whole notebook is one
     DataFrame that can be written or compared as a unit.
     """
-    from ledgerlens.plans.reports import fraud_notebook_report
-
-    return fraud_notebook_report(_transactions(spark, data_dir))
+    return reports.fraud_notebook_report(_transactions(spark, data_dir))
 

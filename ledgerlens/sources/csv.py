@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
 
+from ledgerlens.sources.tables import raw_schema
+
 MISSING_TOKENS = ("NA", "N/A", "null", "NaN")
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A null marker no field can hold, so only an empty unquoted field reads as
@@ -91,3 +93,28 @@ def load_csv(
 ) -> DataFrame:
     """One raw dataset from CSV with its declared schema; errors propagate."""
     return read_csv(spark, path, schema, multi_line=multi_line)
+
+
+# File names of the five raw CSV feeds under one landing prefix, per table.
+CSV_FEED_FILES = {
+    "customer_profiles": "customer_profiles.csv",
+    "bureau_records": "credit_bureau_data.csv",
+    "credit_applications": "credit_applications.csv",
+    "model_predictions": "model_predictions.csv",
+    "card_transactions": "transaction_data.csv",
+}
+
+
+def load_csv_datasets(
+    spark: SparkSession, prefix: str, *, multi_line: bool = False
+) -> dict[str, DataFrame]:
+    """The five raw CSV feeds under ``prefix`` (any Hadoop URI), typed.
+
+    Each feed is read by header name with its declared schema; a missing
+    or unreadable feed fails here, before any other work is planned.
+    """
+    base = prefix.rstrip("/")
+    return {
+        table: load_csv(spark, f"{base}/{name}", raw_schema(table), multi_line=multi_line)
+        for table, name in CSV_FEED_FILES.items()
+    }

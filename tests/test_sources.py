@@ -49,3 +49,17 @@ def test_jdbc_round_trip_in_process_database(spark):
     write_jdbc(df, url, "FACTS", props, batch_size=1000, max_connections=4)
     back = read_jdbc(spark, url, "FACTS", props)
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()])
+
+
+def test_csv_feeds_load_with_declared_types(spark, sf0001):
+    from ledgerlens.sources.csv import CSV_FEED_FILES, load_csv_datasets
+    from ledgerlens.sources.tables import read_raw
+
+    prefix = tempfile.mkdtemp(prefix="feeds-")
+    for table, name in CSV_FEED_FILES.items():
+        write_csv(read_raw(spark, sf0001, table), f"{prefix}/{name}")
+    feeds = load_csv_datasets(spark, prefix, multi_line=True)
+    for table, df in feeds.items():
+        original = read_raw(spark, sf0001, table)
+        assert df.schema == original.schema
+        assert_same_rows([tuple(r) for r in df.collect()], [tuple(r) for r in original.collect()], rel=0.0)
