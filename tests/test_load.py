@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
-from datetime import date
+from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
@@ -126,3 +126,13 @@ def test_quarantine_summary_accounts_for_every_rejection(spark, odd_dir):
     reasons = {r.reason for r in per_reason.collect()}
     assert {"duplicate_key", "unknown_customer", "bad_features"} <= reasons
     assert per_reason.filter("rejected_rows < distinct_rows").count() == 0
+
+
+def test_rerun_with_same_load_time_gives_the_same_tables(spark, sf0001):
+    stamp = datetime(2025, 7, 1, 6, 0, 0)
+    warehouse = load_jobs.new_warehouse(spark)
+    load_folder(spark, sf0001, warehouse, load_ts=stamp)
+    first = {t.name: sorted(map(str, warehouse.table(t.name).collect())) for t in WAREHOUSE}
+    load_folder(spark, sf0001, warehouse, load_ts=stamp)
+    for t in WAREHOUSE:
+        assert sorted(map(str, warehouse.table(t.name).collect())) == first[t.name]
