@@ -174,3 +174,44 @@ def test_normalize_features_job(spark, request, folder):
         map(str, zip(got.prediction_id, got.is_valid))
     )
     assert not any(isinstance(x, float) and math.isnan(x) for x in got.features_json.dropna())
+
+
+def test_type_violations_match_a_row_by_row_reading(spark, odd_dir):
+    from datetime import date
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from ledgerlens.sources.warehouse_schema import WAREHOUSE
+
+    def bad_date(text: str) -> bool:
+        t = text.strip()
+        if t == "":
+            return False
+        try:
+            return len(t) != 10 or date.fromisoformat(t).isoformat() != t
+        except ValueError:
+            return True
+
+    expected = []
+    for table in WAREHOUSE:
+        raw = pd.read_parquet(f"{odd_dir}/{table.raw}.parquet").astype(object)
+        raw = raw.where(raw.notna(), None)
+        for row in raw.to_dict("records"):
+            key = row[table.key]
+            for f in table.fields:
+                v = row[f.name]
+                if v is None:
+                    continue
+                if f.max_length is not None and len(v) > f.max_length:
+                    expected.append((table.raw, key, f.name, v, "too_long"))
+                if f.decimal is not None:
+                    p, s = f.decimal
+                    q = Decimal(repr(float(v))).quantize(Decimal(1).scaleb(-s), rounding=ROUND_HALF_UP)
+                    if abs(q) >= Decimal(10) ** (p - s):
+                        expected.append((table.raw, key, f.name, repr(float(v)), "overflow"))
+                if f.type == "date" and isinstance(v, str) and bad_date(v):
+                    expected.append((table.raw, key, f.name, v, "bad_date"))
+                if f.type == "json" and not normalize_feature_text(v)[1]:
+                    expected.append((table.raw, key, f.name, v, "bad_features"))
+    got = [tuple(r) for r in quality_jobs.run_type_violations(spark, odd_dir).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    assert {r[4] for r in expected} >= {"too_long", "overflow", "bad_features"}
