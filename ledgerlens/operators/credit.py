@@ -122,6 +122,78 @@ def default_rate_by_score_band(
     )
 
 
+
+def utilization_fraction(
+    c: str, *, fraction_up_to: float = 1.5, percent_up_to: float = 150.0
+) -> Column:
+    """Credit utilization as a fraction of the credit limit.
+
+    Bureau feeds give most utilizations as fractions (0 to about 1.3) and a
+    few in percent (45.2 for 0.452). Values up to ``fraction_up_to`` are read
+    as fractions and values up to ``percent_up_to`` as percent; negative,
+    NaN and larger values are unusable and become NULL. A percent value at or
+    below ``fraction_up_to`` cannot be told from a fraction and is read as one.
+    """
+    x = clean_double(c)
+    return F.when((x >= 0) & (x <= F.lit(fraction_up_to)), x).when(
+        (x > F.lit(fraction_up_to)) & (x <= F.lit(percent_up_to)), x / F.lit(100.0)
+    )
+
+
+def default_rate_by_utilization_band(
+    applications: DataFrame,
+    bureau: DataFrame,
+    bands_per_unit: int = 10,
+    *,
+    key: str = "customer_id",
+    default: str = "default_flag",
+    utilization: str = "credit_utilization",
+) -> DataFrame:
+    """Default rate of labelled applications per bureau utilization band.
+
+    A band holds utilizations in ``[band_start, band_end)``, each
+    ``1 / bands_per_unit`` wide. Applications are first summed per customer
+    (combined map-side, so a busy customer or the NULL customer becomes one
+    row), the bureau rows are reduced to one band per customer, and the two
+    per-customer tables are joined. Both sides hold one row per key, so the
+    join shuffle stays balanced however skewed the applications are.
+
+    Customers without a bureau record, with only unusable utilizations, or
+    whose repeated records fall in different bands land in the NULL band, so
+    every labelled application is counted exactly once.
+    """
+    per_customer = (
+        applications.filter(F.col(default).isNotNull())
+        .groupBy(key)
+        .agg(
+            F.count(F.lit(1)).alias("_applications"),
+            F.sum(F.col(default).cast("long")).alias("_defaults"),
+        )
+    )
+    band = F.floor(utilization_fraction(utilization) * F.lit(bands_per_unit))
+    bands = (
+        bureau.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.min(band).alias("_lo"), F.max(band).alias("_hi"))
+        .select(key, F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_band"))
+    )
+    return (
+        per_customer.join(bands, key, "left")
+        .groupBy("_band")
+        .agg(
+            F.sum("_applications").alias("applications"),
+            F.sum("_defaults").alias("defaults"),
+        )
+        .select(
+            (F.col("_band") / F.lit(bands_per_unit)).alias("band_start"),
+            ((F.col("_band") + 1) / F.lit(bands_per_unit)).alias("band_end"),
+            "applications",
+            "defaults",
+            (F.col("defaults") / F.col("applications")).alias("default_rate"),
+        )
+    )
+
+
 def _approved(status: str, approved_value: str) -> Column:
     return F.coalesce((F.col(status) == F.lit(approved_value)).cast("long"), F.lit(0))
 

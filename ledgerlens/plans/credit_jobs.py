@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import credit, fraud
 from ledgerlens.plans import reports
-from ledgerlens.sources.tables import APPLICATIONS, read_raw
+from ledgerlens.sources.tables import APPLICATIONS, BUREAU, read_raw
 
 ANOMALY_FEATURES = ("loan_amount", "annual_income", "debt_to_income_ratio")
 
@@ -116,6 +116,34 @@ GROUP BY 1
 """
 
 
+
+def run_bureau_utilization_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate of applications per bureau credit-utilization band of 0.1."""
+    return credit.default_rate_by_utilization_band(
+        _applications(spark, data_dir), read_raw(spark, data_dir, BUREAU), 10
+    )
+
+
+BUREAU_UTILIZATION_DEFAULT_RATES_SQL = """
+WITH u AS (
+  SELECT customer_id,
+    CASE WHEN isnan(credit_utilization) THEN NULL
+         WHEN credit_utilization >= 0 AND credit_utilization <= 1.5 THEN credit_utilization
+         WHEN credit_utilization > 1.5 AND credit_utilization <= 150
+           THEN credit_utilization / 100 END AS f
+  FROM bureau_records WHERE customer_id IS NOT NULL),
+b AS (
+  SELECT customer_id,
+    CASE WHEN min(floor(f * 10)) = max(floor(f * 10)) THEN min(floor(f * 10)) END AS band
+  FROM u GROUP BY customer_id),
+a AS (
+  SELECT a.default_flag, b.band FROM credit_applications a
+  LEFT JOIN b ON a.customer_id = b.customer_id WHERE a.default_flag IS NOT NULL)
+SELECT band / 10 AS band_start, (band + 1) / 10 AS band_end, count(*) AS applications,
+  CAST(sum(default_flag) AS BIGINT) AS defaults, sum(default_flag) / count(*) AS default_rate
+FROM a GROUP BY band
+"""
+
 def run_approval_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per loan purpose: applications, approvals and approval share."""
     return credit.approval_rates(_applications(spark, data_dir))

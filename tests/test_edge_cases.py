@@ -342,3 +342,35 @@ def test_lookup_join_with_hot_keys_equals_plain_join(spark, how):
     got = lookup_join(facts, lookup, "customer_id", how, hot=hot, salt_buckets=16)
     want = facts.join(lookup, "customer_id", how)
     assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_utilization_bands_percent_absurd_and_conflicting_records(spark):
+    apps = spark.createDataFrame(
+        [
+            ("a", 1), ("a", 0), ("a", None),  # unlabelled row is left out
+            ("b", 1),  # 45.2 percent: band 0.4
+            ("c", 0),  # absurd utilization: NULL band
+            ("d", 1),  # records in two bands: NULL band
+            ("e", 0),  # repeated records in one band, one of them NULL
+            ("f", 1),  # no bureau record: NULL band
+            (None, 0),  # NULL customer: NULL band
+            ("g", 0),  # exactly 1.5 is still a fraction: band 1.5
+        ],
+        "customer_id string, default_flag int",
+    )
+    bureau = spark.createDataFrame(
+        [
+            ("a", 0.3), ("b", 45.2), ("c", 1200.0), ("d", 0.2), ("d", 0.35),
+            ("e", 0.41), ("e", None), ("e", 0.49), ("g", 1.5), (None, 0.1), ("h", float("nan")),
+        ],
+        "customer_id string, credit_utilization double",
+    )
+    out = {
+        r.band_start: (r.band_end, r.applications, r.defaults, r.default_rate)
+        for r in credit.default_rate_by_utilization_band(apps, bureau, 10).collect()
+    }
+    assert out[0.3] == (0.4, 2, 1, 0.5)
+    assert out[0.4] == (0.5, 2, 1, 0.5)
+    assert out[1.5] == (1.6, 1, 0, 0.0)
+    assert out[None] == (None, 4, 2, 0.5)
+    assert sum(v[1] for v in out.values()) == 9

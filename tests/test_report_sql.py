@@ -31,6 +31,10 @@ CASES = [
     (credit_jobs.run_segment_analysis_employment, credit_jobs.SEGMENT_ANALYSIS_EMPLOYMENT_SQL),
     (credit_jobs.run_risk_correlation, credit_jobs.RISK_CORRELATION_SQL),
     (credit_jobs.run_default_rate_by_score_band, credit_jobs.DEFAULT_RATE_BY_SCORE_BAND_SQL),
+    (
+        credit_jobs.run_bureau_utilization_default_rates,
+        credit_jobs.BUREAU_UTILIZATION_DEFAULT_RATES_SQL,
+    ),
     (credit_jobs.run_approval_rates, credit_jobs.APPROVAL_RATES_SQL),
     (credit_jobs.run_application_vintage_defaults, credit_jobs.APPLICATION_VINTAGE_DEFAULTS_SQL),
 ]
