@@ -47,6 +47,26 @@ GROUP BY s.risk_segment
 """
 
 
+
+def run_segment_velocity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, p90, p99 and peak hourly transaction counts per risk segment."""
+    return customers.segment_velocity_baseline(
+        _read(spark, data_dir, PROFILES), _read(spark, data_dir, TRANSACTIONS)
+    )
+
+
+SEGMENT_VELOCITY_BASELINE_SQL = f"""
+WITH {SEGMENTS_SQL},
+h AS (SELECT customer_id, date_trunc('hour', transaction_date) AS hr, count(*) AS c
+      FROM card_transactions WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+      GROUP BY 1, 2)
+SELECT s.risk_segment, count(*) AS active_hours, quantile_cont(h.c, 0.5) AS hourly_p50,
+  quantile_cont(h.c, 0.9) AS hourly_p90, quantile_cont(h.c, 0.99) AS hourly_p99,
+  max(h.c) AS hourly_max
+FROM h JOIN segs s ON s.customer_id = h.customer_id
+GROUP BY s.risk_segment
+"""
+
 def run_dynamic_amount_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact p99 transaction amount per customer risk segment."""
     return customers.dynamic_amount_thresholds(

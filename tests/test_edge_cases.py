@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
-from ledgerlens.operators import cleaning, credit, fraud, integrity, profiling
+from ledgerlens.operators import cleaning, credit, customers, fraud, integrity, profiling
 from ledgerlens.operators.conform import conform
 from ledgerlens.sources.warehouse_schema import BY_RAW, TRANSACTIONS_TABLE
 
@@ -374,3 +374,30 @@ def test_utilization_bands_percent_absurd_and_conflicting_records(spark):
     assert out[1.5] == (1.6, 1, 0, 0.0)
     assert out[None] == (None, 4, 2, 0.5)
     assert sum(v[1] for v in out.values()) == 9
+
+
+def test_segment_velocity_baseline_counts_active_hours(spark):
+    profiles = spark.createDataFrame(
+        [("a", "Low"), ("b", "Low"), ("c", "High"), ("c", "Low"), ("d", None)],
+        "customer_id string, risk_segment string",
+    )
+    txns = spark.createDataFrame(
+        [
+            ("a", ts("2025-01-01 10:00:00")), ("a", ts("2025-01-01 10:59:59")),
+            ("a", ts("2025-01-01 11:00:00")),
+            ("b", ts("2025-01-01 10:30:00")), ("b", ts("2025-01-01 10:31:00")),
+            ("b", ts("2025-01-01 10:32:00")), ("b", None),
+            ("c", ts("2025-01-01 10:00:00")),  # two segments: left out
+            ("d", ts("2025-01-01 10:00:00")),  # only a NULL segment: left out
+            (None, ts("2025-01-01 10:00:00")),
+        ],
+        "customer_id string, transaction_date timestamp_ntz",
+    )
+    rows = customers.segment_velocity_baseline(profiles, txns).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    # active hours of Low: a has 2 and 1, b has 3
+    assert (r.risk_segment, r.active_hours, r.hourly_max) == ("Low", 3, 3)
+    assert r.hourly_p50 == 2.0
+    assert r.hourly_p90 == pytest.approx(2.8)
+    assert r.hourly_p99 == pytest.approx(2.98)

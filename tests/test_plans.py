@@ -28,6 +28,7 @@ JOBS = [
     customer_jobs.run_stepped_up_auth_flags,
     customer_jobs.run_composite_risk_score,
     customer_jobs.run_dynamic_amount_thresholds,
+    customer_jobs.run_segment_velocity_baseline,
     customer_jobs.run_late_arrivals,
     customer_jobs.run_dedupe_transactions,
     model_jobs.run_model_score_auc,
