@@ -16,6 +16,7 @@ from ledgerlens.llm.near_duplicates import near_duplicates
 from ledgerlens.llm.packing_jobs import with_checksums
 from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.repeated_lines import drop_repeated_lines
+from ledgerlens.llm.selection import without_ids
 from ledgerlens.llm.toxicity import toxicity_grades
 from ledgerlens.session import job_folder
 from ledgerlens.sources.tables import table_path
@@ -24,7 +25,7 @@ from ledgerlens.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model trained on the labels table doesn't find toxic."""
     grades = toxicity_grades(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return _without(docs, grades.where("toxic"))
+    return without_ids(docs, grades.where("toxic").select("doc_id"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs, percent=85).where("NOT kept"))
+    return without_ids(docs, near_duplicates(docs, percent=85).where("NOT kept").select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +51,6 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_checksums(pack_documents(docs, capacity=2048))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(ids, F.col("doc_id") == F.col("dropped_id"), "left_anti")
-
-
 STAGES = [
     ("toxicity", drop_toxic),
     ("repeated lines", drop_lines),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrow import map_batches
 from ledgerlens.llm.near_duplicates import shingle_sets
+from ledgerlens.llm.selection import without_ids
 from ledgerlens.llm.words import WHITE_SPACE, mix, split_words
 
 SAMPLE = 32
@@ -69,8 +70,7 @@ def without_contaminated(
     docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, id_column: str = "doc_id"
 ) -> DataFrame:
     """The rows of ``docs`` whose document holds no benchmark item, unchanged."""
-    held = contaminated(docs, benchmark, least_share, id_column).select(F.col("doc_id").alias("held_id")).distinct()
-    return docs.join(held, F.col(id_column) == F.col("held_id"), "left_anti")
+    return without_ids(docs, contaminated(docs, benchmark, least_share, id_column).select("doc_id"), id_column)
 
 
 def item_index(items: pa.Table, least_share: float) -> SimpleNamespace:
