@@ -32,7 +32,7 @@ OTHER_NAMES = frozenset(
 )
 FEATURES = (
     "depth", "chars", "chars_below", "page_share", "parent_share", "link_share", "chars_per_tag", "siblings", "like_siblings",
-    "heading", "paragraph", "list", "content_name", "other_name", "content_above", "other_above", "sentences",
+    "heading", "paragraph", "list", "content_name", "other_name", "content_above", "other_above", "nearest_name", "sentences",
 )
 CONTENT_TAGS = frozenset(["article", "main"])
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -71,7 +71,9 @@ def extract_main_text(
 
 def train(rows: DataFrame, max_pages: int) -> list[np.ndarray]:
     """Fit the trees on elements of a bounded sample of pages."""
-    sample = rows.where("html RLIKE '(?i)<(article|main)[ >]'").orderBy(F.xxhash64("page_id"), "page_id").limit(max_pages)
+    marked = rows.where("page_id IS NOT NULL AND html RLIKE '(?i)<(article|main)[ >]'").select(F.col("page_id").alias("chosen"))
+    chosen = F.broadcast(marked.orderBy(F.xxhash64("chosen"), "chosen").limit(max_pages))
+    sample = rows.join(chosen, F.col("page_id") == F.col("chosen"), "left_semi")
 
     def label(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [pair for page in batch["html"].to_pylist() for pair in examples(page)]
@@ -85,7 +87,7 @@ def train(rows: DataFrame, max_pages: int) -> list[np.ndarray]:
     if elements.select("label").distinct().count() < 2:
         return []
     data = elements.select(array_to_vector("values").alias("features"), "label")
-    return tree_tables(GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.3, seed=7).fit(data))
+    return tree_tables(GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.2, featureSubsetStrategy="onethird", seed=7).fit(data))
 
 
 #: What pages of other make hold besides their article; {} stands for some text.
@@ -97,6 +99,7 @@ _EXTRAS = (
     '<div class="related"><ul><li>{}</li><li>{}</li></ul></div>',
     '<section id="comments"><div class="comment"><p>{}</p></div><div class="comment"><p>{}</p></div></section>',
     '<div class="newsletter promo">{}</div>',
+    '<div class="share">{}</div>',
 )
 #: The article's element there, and what ends it.
 _FRAMES = (
@@ -112,23 +115,24 @@ def examples(page: str) -> list[tuple[np.ndarray, bool]]:
     """Features and labels of the elements of a page that marks its article.
 
     Text inside the article is main text, unless in a menu, form, header or the
-    like. So that the trees also learn of pages of other make, a second version
-    of the page is read, with the article, at times cut short, in another
-    frame and with furniture inside and outside it that holds the page's own sentences.
+    like. So that the trees also learn of pages of other make, two more versions
+    of the page are read, one of them cut short, with the article in another
+    frame and furniture inside and outside it that holds the page's own sentences.
     """
     found = re.search(r"<(article|main)\b[^>]*>(.*)</\1>", page, re.S | re.I)
     if not found:
         return []
     sentences = re.findall(r"[^<>.]{20,200}\.", found[2]) or ["."]
-    pick = np.random.default_rng(len(page)).permutation(len(_EXTRAS))
-    extras = [_EXTRAS[k].replace("{}", sentences[k % len(sentences)]) for k in pick[:4]]
-    frame, end = _FRAMES[len(page) % len(_FRAMES)]
-    article = found[2] if len(page) % 2 else "</p>".join(found[2].split("</p>")[:3])
-    made = "".join([
-        page[: found.start()], extras[0], frame, article, extras[1], end, extras[2], extras[3], page[found.end() :],
-    ])
+    pick = np.random.default_rng(len(page))
+    versions = [(page, found[0][: found.start(2) - found.start()])]
+    for cut in (False, True):
+        extras = [_EXTRAS[k].replace("{}", sentences[k % len(sentences)]) for k in pick.permutation(len(_EXTRAS))[:4]]
+        frame, end = _FRAMES[pick.integers(len(_FRAMES))]
+        article = "</p>".join(found[2].split("</p>")[:3]) if cut else found[2]
+        made = [page[: found.start()], *extras[:2], frame, article, *extras[2:], end, page[found.end() :]]
+        versions.append(("".join(made), frame))
     pairs = []
-    for version, mark in ((page, re.match(r"<\w+[^>]*>", page[found.start() :])[0]), (made, frame)):
+    for version, mark in versions:
         nodes = read_page(version)
         top = read_page(mark)[-1]
         inside = np.zeros(len(nodes), dtype=bool)
@@ -160,11 +164,13 @@ def node_features(nodes: list[Node]) -> np.ndarray:
     content = [node.tag in CONTENT_TAGS or not CONTENT_NAMES.isdisjoint(node.names) for node in nodes]
     other = [_is_other(node) for node in nodes]
     content_above, other_above = [False] * n, [False] * n
+    nearest = [int(c) - 2 * int(o) for c, o in zip(content, other)]  # what the closest telling name says
     alike: dict[tuple[int, str], int] = {}
     for i, p in enumerate(up):
         if i != p:
             content_above[i] = content_above[p] or content[p]
             other_above[i] = other_above[p] or other[p]
+            nearest[i] = nearest[i] or nearest[p]
         kind = (p, nodes[i].tag)
         alike[kind] = alike.get(kind, 0) + 1
     for i in range(n - 1, 0, -1):
@@ -178,7 +184,7 @@ def node_features(nodes: list[Node]) -> np.ndarray:
         below / np.maximum(1, below[parent]), links / np.maximum(1, below), np.log1p(below / tags),
         np.log1p(np.bincount(parent, minlength=n)[parent]), np.log1p([alike[p, node.tag] for p, node in zip(up, nodes)]),
         [node.tag in _HEADINGS for node in nodes], [node.tag == "p" for node in nodes],
-        [node.tag in ("ul", "ol", "li") for node in nodes], content, other, content_above, other_above,
+        [node.tag in ("ul", "ol", "li") for node in nodes], content, other, content_above, other_above, nearest,
         [sum(t.count(". ") + t.endswith(".") for _, t in node.texts) for node in nodes],
     ]).astype(float)
 
