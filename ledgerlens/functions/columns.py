@@ -59,7 +59,7 @@ def ymd_text_status(c: ColumnOrName) -> tuple[Column, Column]:
     not bad; text of the form YYYY-MM-DD naming a real calendar date gives
     that date; anything else gives a NULL date and ``is_bad`` true.
     """
-    t = F.trim(col(c))
+    t = F.btrim(col(c), F.lit(" \t\n\x0b\f\r"))
     parsed = F.when(t.rlike(YMD_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
     is_bad = t.isNotNull() & (t != "") & parsed.isNull()
     return parsed, is_bad

@@ -110,9 +110,10 @@ RULES = ("high_risk_location", "unusual_amount", "velocity_breach", "new_categor
 def alert_precision(txns: DataFrame, **limits) -> DataFrame:
     """Per rule: transactions it flags, how many are fraud, and that share.
 
-    One pass over the flagged rows unpivots the four rules, so each rule's
+    One pass over the transactions unpivots the four rules, so each rule's
     counts are one algebraic aggregate; rows with an unknown fraud flag
-    count as flagged but not in the share.
+    count as flagged but not in the share. A rule that flags nothing has no
+    share.
     """
     flags = stepped_up_auth_flags(txns, all_rows=True, **limits)
     per_rule = flags.select(
@@ -120,9 +121,9 @@ def alert_precision(txns: DataFrame, **limits) -> DataFrame:
             F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("hit")) for r in RULES])
         ),
         clean_double("fraud_flag").alias("_fraud"),
-    ).filter(F.col("hit"))
+    ).withColumn("_fraud", F.when(F.col("hit"), F.col("_fraud")))
     return per_rule.groupBy("rule").agg(
-        F.count(F.lit(1)).alias("flagged"),
+        F.count_if("hit").alias("flagged"),
         F.coalesce(F.sum("_fraud"), F.lit(0.0)).cast("long").alias("frauds"),
         F.avg("_fraud").alias("precision"),
     )

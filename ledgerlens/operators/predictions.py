@@ -62,7 +62,7 @@ def score_auc(df: DataFrame) -> DataFrame:
     return wins.groupBy("model_version").agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
-        F.try_divide(F.sum("wins"), F.sum("pos") * F.sum("neg")).alias("auc"),
+        F.try_divide(F.sum("wins"), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"),
     )
 
 

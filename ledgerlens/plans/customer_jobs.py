@@ -290,11 +290,11 @@ def run_fraud_alert_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FRAUD_ALERT_PRECISION_SQL = FLAG_ROWS_SQL + """,
-r AS (SELECT 'high_risk_location' AS rule, fraud_flag FROM flags WHERE high_risk_location
-      UNION ALL SELECT 'unusual_amount', fraud_flag FROM flags WHERE unusual_amount
-      UNION ALL SELECT 'velocity_breach', fraud_flag FROM flags WHERE velocity_breach
-      UNION ALL SELECT 'new_category', fraud_flag FROM flags WHERE new_category)
-SELECT rule, count(*) AS flagged, CAST(coalesce(sum(fraud_flag), 0) AS BIGINT) AS frauds,
-  avg(fraud_flag) AS precision
+r AS (SELECT 'high_risk_location' AS rule, high_risk_location AS hit, fraud_flag FROM flags
+      UNION ALL SELECT 'unusual_amount', unusual_amount, fraud_flag FROM flags
+      UNION ALL SELECT 'velocity_breach', velocity_breach, fraud_flag FROM flags
+      UNION ALL SELECT 'new_category', new_category, fraud_flag FROM flags)
+SELECT rule, count(*) FILTER (hit) AS flagged, CAST(coalesce(sum(fraud_flag) FILTER (hit), 0) AS BIGINT) AS frauds,
+  avg(fraud_flag) FILTER (hit) AS precision
 FROM r GROUP BY rule
 """

@@ -8,7 +8,7 @@ with a drifted schema fails loudly instead of being inferred differently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -86,6 +86,18 @@ def read_datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table: read_raw(spark, data_dir, table) for table in DATASETS.values()}
 
 
+def arrival_position() -> Column:
+    """The place of a row of a file-backed table in the order of arrival.
+
+    A struct ``(file, row)``. Numbers in file names compare as numbers, so
+    ``part-10`` comes after ``part-9``: each run of digits is brought to the
+    same width.
+    """
+    padded = F.regexp_replace(F.col("_metadata.file_path"), "([0-9]+)", "0" * 20 + "$1")
+    file = F.regexp_replace(padded, "[0-9]*([0-9]{20})", "$1")
+    return F.struct(file.alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def with_arrival_order(df: DataFrame, name: str = "_arrival") -> DataFrame:
     """Add the arrival position of each row of a file-backed table.
 
@@ -94,10 +106,4 @@ def with_arrival_order(df: DataFrame, name: str = "_arrival") -> DataFrame:
     order; it is read from Parquet metadata, so it needs no shuffle and is
     the same however the files are split into tasks.
     """
-    return df.withColumn(
-        name,
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        ),
-    )
+    return df.withColumn(name, arrival_position())

@@ -20,7 +20,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.sources.tables import raw_schema
+from ledgerlens.sources.tables import arrival_position, raw_schema
 
 
 def file_stream(
@@ -37,13 +37,7 @@ def file_stream(
     reader = spark.readStream.schema(raw_schema(table)).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(pattern).withColumn(
-        "_arrival",
-        F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.row_index").alias("row"),
-        ),
-    )
+    return reader.parquet(pattern).withColumn("_arrival", arrival_position())
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
