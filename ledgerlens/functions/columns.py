@@ -49,6 +49,7 @@ def round_half_even(c: ColumnOrName, digits: int) -> Column:
     return F.rint(col(c) * F.lit(scale)) / F.lit(scale)
 
 
+WHITE_SPACE = " \t\n\x0b\f\r"
 YMD_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -59,7 +60,7 @@ def ymd_text_status(c: ColumnOrName) -> tuple[Column, Column]:
     not bad; text of the form YYYY-MM-DD naming a real calendar date gives
     that date; anything else gives a NULL date and ``is_bad`` true.
     """
-    t = F.btrim(col(c), F.lit(" \t\n\x0b\f\r"))
+    t = F.btrim(col(c), F.lit(WHITE_SPACE))
     parsed = F.when(t.rlike(YMD_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
     is_bad = t.isNotNull() & (t != "") & parsed.isNull()
     return parsed, is_bad
@@ -78,6 +79,22 @@ def parse_ymd_strict(c: ColumnOrName, name: str = "date") -> Column:
     ).otherwise(parsed)
 
 
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,6})?)?)?$"
+
+
+def parse_timestamp_strict(c: ColumnOrName, name: str = "time") -> Column:
+    """Parse date text with an optional time of day; fail the job on other text.
+
+    White space around the text is ignored, blank text and NULL become NULL,
+    a missing time of day is midnight and microseconds are kept.
+    """
+    t = F.btrim(col(c).cast("string"), F.lit(WHITE_SPACE))
+    parsed = F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
+    bad = (t != "") & parsed.isNull()
+    error = F.raise_error(F.concat(F.lit(f"unparseable {name}: "), t)).cast("timestamp_ntz")
+    return F.when(bad, error).otherwise(parsed)
+
+
 def decimal_overflows(c: ColumnOrName, precision: int, scale: int) -> Column:
     """True when a non-null number does not fit NUMERIC(precision, scale).
 

@@ -7,21 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.columns import clean_double, parse_ymd_strict
+from ledgerlens.functions.columns import clean_double, parse_timestamp_strict, parse_ymd_strict
 from ledgerlens.functions.features import normalize_features as normalize_payload
 from ledgerlens.operators.quantiles import exact_quantiles
 
 LOAN_NUMBERS = ("loan_amount", "annual_income", "debt_to_income_ratio", "credit_score")
 
 
-def parse_dates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_dates(df: DataFrame, columns: Sequence[str], *, times: bool = False) -> DataFrame:
     """Parse listed ``YYYY-MM-DD`` text columns into dates; skip absent ones.
 
     Surrounding white space is trimmed and blank text becomes NULL. Any
-    other text that is not a real calendar date fails the job.
+    other text that is not a real calendar date fails the job. With ``times``
+    a time of day may follow the date, and the columns become timestamps.
     """
     present = [c for c in columns if c in df.columns]
-    return df.withColumns({c: parse_ymd_strict(c, c) for c in present})
+    parse = parse_timestamp_strict if times else parse_ymd_strict
+    return df.withColumns({c: parse(c, c) for c in present})
 
 
 def _cap(x: Column, cap: Column) -> Column:

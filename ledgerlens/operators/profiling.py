@@ -179,3 +179,21 @@ def quality_report(
         (F.lit(100) - F.lit(5) * F.size("issues")).cast("int").alias("score"),
         "issues",
     )
+
+
+def column_contents(df: DataFrame) -> DataFrame:
+    """Per column: its type, missing values, and the first and last time it holds."""
+    none = F.lit(None).cast("timestamp_ntz")
+    columns = []
+    for name, kind in df.dtypes:
+        c, timed = F.col(f"`{name}`"), kind == "timestamp_ntz"
+        columns.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit("timestamp" if timed else kind).alias("column_type"),
+                F.count_if(c.isNull()).alias("missing_count"),
+                (F.min(c) if timed else none).alias("earliest"),
+                (F.max(c) if timed else none).alias("latest"),
+            )
+        )
+    return df.agg(F.array(*columns).alias("_columns")).select(F.inline("_columns"))

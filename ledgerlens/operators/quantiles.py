@@ -7,8 +7,9 @@ position ``q * (n - 1)`` of the ascending values, with distributed steps:
 
 1. Count each distinct value per group; the count is combined map-side, so
    a value repeated on a third of the rows is one row here.
-2. Cut the distinct values into value-ordered buckets at approximate
-   quantiles of the distinct values (a fixed-size array).
+   The counts are written to the shared folder, so the input is read once.
+2. Cut the distinct values into value-ordered buckets of about a million at
+   approximate quantiles of the distinct values.
 3. Per group and bucket, total the counts; a running sum over those few
    bucket rows gives each bucket's offset within its group.
 4. Inside each bucket a running sum gives each value's cumulative count;
@@ -28,8 +29,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clean_double
+from ledgerlens.session import job_folder
 
-RANGE_BUCKETS = 64
+BUCKET_ROWS = 1_000_000
 
 
 def running_totals(
@@ -38,22 +40,26 @@ def running_totals(
     order: str,
     amount: str,
     *,
-    buckets: int = RANGE_BUCKETS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> tuple[DataFrame, DataFrame]:
     """Running sum of ``amount`` within each group in ``order`` order, distributed.
 
     ``df`` holds one row per group and distinct ``order`` value. Returns the
     rows with ``_cum`` (the inclusive running sum) and ``_group_total``, and
-    the per-group bucket totals (``keys, _bucket, _bucket_total``). The order values are cut into
-    buckets at approximate quantiles of the values (a fixed-size array read
-    once), so each window holds one bucket of one group, and a running sum
-    over the few bucket rows of a group gives each bucket's offset.
+    the per-group bucket totals (``keys, _bucket, _bucket_total``). The rows are
+    written once and cut into buckets of about ``bucket_rows`` at approximate
+    quantiles of the order values, so each window holds one bucket of one
+    group, and a running sum over the bucket rows of a group gives each
+    bucket's offset.
     """
     keys = list(keys)
+    folder = job_folder(df.sparkSession, "running-totals")
+    df.write.parquet(folder)
+    df = df.sparkSession.read.parquet(folder)
+    buckets = -(-df.count() // bucket_rows)
     cuts = [i / buckets for i in range(1, buckets)]
-    # The cut points are one small array, read once; a value's bucket is the
-    # number of cut points below it.
-    found = df.select(F.percentile_approx(order, cuts, 10_000)).first()[0] or []
+    # A value's bucket is the number of cut points below it.
+    found = df.select(F.percentile_approx(order, cuts, max(10_000, 10 * buckets))).first()[0] if cuts else []
     if found:
         bounds = F.array(*[F.lit(float(b)) for b in sorted(set(found))])
         ranged = df.withColumn("_bucket", F.size(F.filter(bounds, lambda b: b < F.col(order))))
@@ -87,7 +93,7 @@ def exact_quantiles(
     *,
     weight: str | None = None,
     extra: DataFrame | None = None,
-    buckets: int = RANGE_BUCKETS,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """One row per group: ``keys``, ``n`` and ``q0, q1, ...`` for ``quantiles``.
 
@@ -115,7 +121,7 @@ def exact_quantiles(
             .groupBy(*keys, "_v")
             .agg(F.sum("_c").alias("_c"))
         )
-    cumulative, _ = running_totals(counts, keys, "_v", "_c", buckets=buckets)
+    cumulative, _ = running_totals(counts, keys, "_v", "_c", bucket_rows=bucket_rows)
     ranked = cumulative.withColumnRenamed("_group_total", "n")
     aggs: list[Column] = []
     for i, q in enumerate(quantiles):

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.buckets import month_start
 from ledgerlens.functions.columns import parse_ymd_strict
 from ledgerlens.operators import changes
-from ledgerlens.operators.profiling import row_counts
+from ledgerlens.operators.cleaning import parse_dates
+from ledgerlens.operators.profiling import column_contents, row_counts
 from ledgerlens.session import job_folder
-from ledgerlens.sources.csv import read_csv, write_csv
+from ledgerlens.sources.csv import load_csv, read_csv, write_csv
 from ledgerlens.sources.tables import (
     APPLICATIONS,
     BUREAU,
     CLOSURES,
+    DATASETS,
     PREDICTIONS,
     PROFILE_UPDATES,
     PROFILES,
@@ -172,3 +174,20 @@ def run_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_ROUND_TRIP_SQL = "SELECT * FROM card_transactions"
+
+
+DATE_COLUMNS = ("last_activity_date", "application_date", "prediction_date", "transaction_date")
+
+
+def run_untyped_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five feeds as CSV, load them without a schema and report each column."""
+    out = job_folder(spark, "untyped-csv")
+    reports = []
+    for short, table in DATASETS.items():
+        write_csv(read_raw(spark, data_dir, table), f"{out}/{table}")
+        loaded = parse_dates(load_csv(spark, f"{out}/{table}", multi_line=True), DATE_COLUMNS, times=True)
+        reports.append(column_contents(loaded).select(F.lit(short).alias("dataset"), "*"))
+    report = reports[0]
+    for other in reports[1:]:
+        report = report.unionByName(other)
+    return report

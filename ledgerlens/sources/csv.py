@@ -9,7 +9,8 @@ so they read back exactly.
 Reading: every column is first read as text by header name, the missing
 tokens (``NA``, ``N/A``, ``null``, ``NaN`` and empty) become NULL, and only
 then is each column cast to its declared type, so one stray token cannot
-turn a numeric column into text as type inference would.
+turn a numeric column into text. Without a declared schema, ``infer_types``
+finds each column's type from all its values, missing tokens left out.
 """
 
 from __future__ import annotations
@@ -18,7 +19,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from ledgerlens.sources.tables import raw_schema
 
@@ -88,11 +98,51 @@ def read_csv(
     return raw.select(*[_cast(clean(f.name), f).alias(f.name) for f in schema.fields])
 
 
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+NUMBER = r"^[+-]?(([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity|inf)$"
+
+
+def infer_types(text: DataFrame) -> StructType:
+    """The narrowest type that holds every non-NULL value of each text column.
+
+    ``bigint`` for whole numbers, else ``double`` for numbers, else ``boolean``
+    for true and false in any case, else ``string``; ``double`` for a column
+    without values. All rows are read, in one aggregate.
+    """
+    kinds = {
+        "bigint": lambda c: F.when(c.isNotNull(), c.rlike(WHOLE_NUMBER) & c.try_cast("bigint").isNotNull()),
+        "double": lambda c: c.rlike(NUMBER),
+        "boolean": lambda c: F.lower(c).isin("true", "false"),
+    }
+    fits = text.agg(
+        *[
+            F.coalesce(F.bool_and(fit(F.col(f"`{c}`"))), F.lit(kind == "double")).alias(f"{kind}_{i}")
+            for i, c in enumerate(text.columns)
+            for kind, fit in kinds.items()
+        ]
+    ).first()
+    types = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType()}
+    return StructType(
+        [
+            StructField(c, next((types[kind] for kind in kinds if fits[f"{kind}_{i}"]), StringType()))
+            for i, c in enumerate(text.columns)
+        ]
+    )
+
+
 def load_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multi_line: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, *, multi_line: bool = False
 ) -> DataFrame:
-    """One raw dataset from CSV with its declared schema; errors propagate."""
-    return read_csv(spark, path, schema, multi_line=multi_line)
+    """One raw dataset from CSV, typed by ``schema`` or by its own values.
+
+    Without a schema, empty fields count as missing, quoted or not.
+    """
+    if schema is not None:
+        return read_csv(spark, path, schema, multi_line=multi_line)
+    header = spark.read.options(header=True, quote='"', escape='"', multiLine=multi_line).csv(path).columns
+    names = StructType([StructField(c, StringType()) for c in header])
+    text = read_csv(spark, path, names, missing_tokens=(*MISSING_TOKENS, ""), multi_line=multi_line)
+    return text.select(*[_cast(F.col(f"`{f.name}`"), f).alias(f.name) for f in infer_types(text)])
 
 
 # File names of the five raw CSV feeds under one landing prefix, per table.

@@ -306,7 +306,7 @@ def test_exact_quantiles_match_spark_percentile(spark):
     rows += [("a", 7.0)] * 1000
     df = spark.createDataFrame(rows, "g string, x double")
     qs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.99, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, "x", qs, ["g"], buckets=7).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "x", qs, ["g"], bucket_rows=20).collect()}
     want = df.groupBy("g").agg(
         F.count("x").alias("n"), *[F.percentile("x", q).alias(f"q{i}") for i, q in enumerate(qs)]
     )

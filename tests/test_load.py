@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
+import subprocess
+import sys
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import normalize_feature_text
 from ledgerlens.plans import load_jobs
-from ledgerlens.plans.load import load_folder
+from ledgerlens.plans.load import append_delivery, load_folder, warehouse_load
+from ledgerlens.sources.tables import TRANSACTIONS, read_datasets
 from ledgerlens.sources.warehouse_schema import WAREHOUSE
 
 
@@ -114,8 +119,6 @@ def test_stored_facts_are_partitioned_by_month(spark, sf0001):
 
 
 def test_quarantine_summary_accounts_for_every_rejection(spark, odd_dir):
-    from pyspark.sql import functions as F
-
     warehouse = load_jobs.new_warehouse(spark)
     summary = {r.table_name: r.rejected_rows for r in load_folder(spark, odd_dir, warehouse).collect()}
     per_reason = load_jobs.quarantine_summary(warehouse).cache()
@@ -136,3 +139,53 @@ def test_rerun_with_same_load_time_gives_the_same_tables(spark, sf0001):
     load_folder(spark, sf0001, warehouse, load_ts=stamp)
     for t in WAREHOUSE:
         assert sorted(map(str, warehouse.table(t.name).collect())) == first[t.name]
+
+
+RELOAD = """
+import sys
+from datetime import datetime
+from ledgerlens.plans.load import append_delivery, load_folder, warehouse_load
+from ledgerlens.sources.tables import TRANSACTIONS, read_datasets
+from ledgerlens.session import local_session
+from ledgerlens.sources.warehouse import Warehouse
+spark = local_session(cores=4)
+warehouse = Warehouse(spark, "bank", sys.argv[2])
+load_folder(spark, sys.argv[1], warehouse, load_ts=datetime(2025, 7, 1))
+warehouse.table("dim_bureau").write.parquet(sys.argv[3])
+"""
+
+
+def test_another_process_can_load_at_the_same_location(spark, sf0001, tmp_path):
+    tables = []
+    for run in ("first", "second"):
+        command = [sys.executable, "-c", RELOAD, sf0001, str(tmp_path / "warehouse"), str(tmp_path / run)]
+        subprocess.run(command, check=True, cwd=tmp_path, env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+        tables.append(sorted(map(str, spark.read.parquet(str(tmp_path / run)).collect())))
+    assert tables[0] == tables[1] != []
+
+
+def test_load_stopped_after_the_drop_can_be_repeated(spark, odd_dir, monkeypatch):
+    warehouse = load_jobs.new_warehouse(spark)
+    expected = load_folder(spark, odd_dir, warehouse).collect()
+    with monkeypatch.context() as stopped:
+        stopped.setattr(warehouse, "append", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            load_folder(spark, odd_dir, warehouse)
+    assert load_folder(spark, odd_dir, warehouse).collect() == expected
+    names = {r.tableName for r in spark.sql(f"SHOW TABLES IN {warehouse.database}").collect()}
+    assert names == {t.name for t in WAREHOUSE} | {"quarantine"}
+
+
+def test_a_partial_delivery_leaves_other_tables_alone(spark, sf0001):
+    raw = read_datasets(spark, sf0001)
+    warehouse = load_jobs.new_warehouse(spark)
+    late = F.col("transaction_date") >= "2025-06-01"
+    whole = {r.table_name: r.loaded_rows for r in load_folder(spark, sf0001, load_jobs.new_warehouse(spark)).collect()}
+    warehouse_load(spark, raw | {TRANSACTIONS: raw[TRANSACTIONS].filter(~late)}, warehouse)
+    for r in append_delivery(spark, {TRANSACTIONS: raw[TRANSACTIONS].filter(late)}, warehouse).collect():
+        assert r.arrived == (r.table_name == "fact_transactions")
+        assert r.stored_rows == r.stored_before + r.appended_rows
+        if r.arrived:
+            assert r.appended_rows > 0 and r.stored_rows >= whole[r.table_name]
+        else:
+            assert (r.appended_rows, r.rejected_rows, r.stored_rows) == (0, 0, whole[r.table_name])
