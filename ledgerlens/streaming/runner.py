@@ -22,22 +22,25 @@ from pyspark.sql import functions as F
 
 from ledgerlens.sources.tables import arrival_position, raw_schema
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def file_stream(
     spark: SparkSession,
     pattern: str,
     table: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """A stream over Parquet files matching ``pattern``, with arrival order.
 
-    Files are picked up oldest first; within the stream a row's position is
-    ``_arrival = (file path, row index)``.
+    Files are picked up oldest first, at most ``max_files_per_trigger`` in one
+    micro-batch, so a large backlog becomes many batches. Within the stream a
+    row's position is ``_arrival = (file path, row index)``.
     """
     reader = spark.readStream.schema(raw_schema(table)).option("latestFirst", False)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(pattern).withColumn("_arrival", arrival_position())
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern).withColumn("_arrival", arrival_position())
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -84,9 +87,12 @@ def run_update_aggregation(
     Each micro-batch writes the groups it changed. The result is, per key,
     the row of the latest batch that changed it, which is that group's
     final value. State lives in the checkpoint, so a late row updates its
-    group however late it arrives.
+    group however late it arrives. Unless the session names another store,
+    executors keep state in RocksDB, on disk instead of in their heap.
     """
     spark = aggregated.sparkSession
+    if spark.conf.get(STATE_STORE, HEAP_STORE) == HEAP_STORE:
+        spark.conf.set(STATE_STORE, ROCKSDB_STORE)
     updates = f"{folder}/updates"
 
     def process(batch: DataFrame, batch_id: int) -> None:
