@@ -43,13 +43,16 @@ def file_stream(
     return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern).withColumn("_arrival", arrival_position())
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``batch_id=<n>``, replacing a replay."""
+def write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
+    """Write one micro-batch's rows under ``batch_id=<n>``, replacing a replay.
+
+    Below that, rows are partitioned by the columns named in ``partitions``.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *partitions)
         .parquet(path)
     )
 
