@@ -7,7 +7,7 @@ import uuid
 from datetime import datetime
 
 from ledgerlens.sources.csv import read_csv, write_csv
-from ledgerlens.sources.jdbc import read_jdbc, write_jdbc
+from ledgerlens.sources.jdbc import export_warehouse, read_jdbc, write_jdbc
 from tests.compare import assert_same_rows
 
 SCHEMA = "id string, note string, at timestamp_ntz, amount double, flag int"
@@ -51,6 +51,24 @@ def test_jdbc_round_trip_in_process_database(spark):
     assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()])
 
 
+def test_export_fills_parents_before_the_tables_that_refer_to_them(spark):
+    url = f"jdbc:derby:memory:ledgerlens{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    statement = connection.createStatement()
+    statement.execute("CREATE TABLE dim_customer_profiles (customer_id VARCHAR(20) PRIMARY KEY)")
+    statement.execute(
+        "CREATE TABLE fact_transactions (transaction_id VARCHAR(20) PRIMARY KEY, "
+        "customer_id VARCHAR(20) REFERENCES dim_customer_profiles)"
+    )
+    connection.close()
+    facts = spark.createDataFrame([("T1", "C1"), ("T2", "C2")], "transaction_id string, customer_id string")
+    profiles = spark.createDataFrame([("C1",), ("C2",)], "customer_id string")
+    export_warehouse({"fact_transactions": facts, "dim_customer_profiles": profiles}, url, props)
+    assert {tuple(r) for r in read_jdbc(spark, url, "fact_transactions", props).collect()} == {("T1", "C1"), ("T2", "C2")}
+    assert read_jdbc(spark, url, "dim_customer_profiles", props).count() == 2
+
+
 def test_csv_feeds_load_with_declared_types(spark, sf0001):
     from ledgerlens.sources.csv import CSV_FEED_FILES, load_csv_datasets
     from ledgerlens.sources.tables import read_raw
