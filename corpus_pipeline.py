@@ -29,8 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that stand in ten of them or more; emptied ones go."""
-    cleaned = drop_repeated_lines(docs, least_documents=10)
+    """Lines that stand in ten documents or more stay in the first only; emptied documents go.
+
+    So a text with many copies keeps one whole.
+    """
+    cleaned = drop_repeated_lines(docs, least_documents=10, keep_first=True)
     some = (F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
     left = cleaned.where(some).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)

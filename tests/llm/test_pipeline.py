@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, on the smallest data folder."""
 
 import corpus_pipeline
+from tests.llm.conftest import prose
 
 
 def test_each_stage_keeps_columns_and_drops_what_it_should(spark, sf0001):
@@ -14,5 +15,14 @@ def test_each_stage_keeps_columns_and_drops_what_it_should(spark, sf0001):
     assert {r.doc_id for r in pieces.collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
 
 
+def test_one_of_many_copies_survives(spark, sf0001):
+    texts = {i: prose(50, 120) if i < 12 else prose(i, 120) for i in range(20)}  # made up for the test
+    rows = [(i, t, "en", "web", len(t)) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001).checkpoint()
+    assert {r.doc_id: r.text for r in docs.collect()} == {i: texts[i] for i in (0, *range(12, 20))}
+
+
 def test_run_returns_the_packed_corpus(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
