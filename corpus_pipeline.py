@@ -40,8 +40,8 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return without_ids(docs, near_duplicates(docs, percent=85).where("NOT kept").select("doc_id"))
+    """One document of each group whose texts share 80% or more of their shingles."""
+    return without_ids(docs, near_duplicates(docs, percent=80).where("NOT kept").select("doc_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

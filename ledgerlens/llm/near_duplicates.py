@@ -24,12 +24,13 @@ from ledgerlens.session import checkpoint_root
 SHINGLE_WORDS = 5
 COORDINATES = 64
 #: Pairs that agree in fewer of the 64 coordinates are not compared further. At
-#: a similarity of 0.85 a pair agrees in 54 on average, in under 38 once in 10^7.
-LEAST_MATCHES = 38
+#: a similarity of 0.80 a pair agrees in 51 on average, in under 35 once in 10^6.
+LEAST_MATCHES = 35
 #: The coordinates that make posting keys, and how many of them a document is
-#: posted under. Pairs agreeing in at least 13 of the 24 share a posted key.
+#: posted under. Pairs agreeing in at least 10 of the 24 share a posted key; at a
+#: similarity of 0.80 all but 7 in 10^6 do, at 0.85 all but 2 in 10^7.
 KEYS = 24
-POSTED = 12
+POSTED = 15
 #: Longer posting lists are compared block by block, in many tasks.
 BLOCK = 1024
 

@@ -23,6 +23,14 @@ def test_long_posting_lists_are_compared_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == components(texts, 85)
 
 
+def test_pair_that_agrees_in_half_of_its_keys_is_found(spark):
+    text = prose(1148, 200)  # with this edit, 12 of the 24 keys agree
+    near = edited(text, 1148, 4)
+    assert len(shingles(text) & shingles(near)) >= 0.8 * len(shingles(text) | shingles(near))
+    rows = nd.near_duplicates(spark.createDataFrame([(1, text), (2, near)], "doc_id long, text string"), 80).collect()
+    assert {r.component_id for r in rows} == {1}
+
+
 def test_odd_rows_and_empty_table(odd_rows, no_docs):
     rows = nd.near_duplicates(odd_rows).collect()
     assert len(rows) == 6

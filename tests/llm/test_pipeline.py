@@ -1,7 +1,8 @@
 """The stages of the corpus pipeline, on the smallest data folder."""
 
 import corpus_pipeline
-from tests.llm.conftest import prose
+from tests.llm.brute import shingles
+from tests.llm.conftest import edited, prose
 
 
 def test_each_stage_keeps_columns_and_drops_what_it_should(spark, sf0001):
@@ -24,5 +25,14 @@ def test_one_of_many_copies_survives(spark, sf0001):
     assert {r.doc_id: r.text for r in docs.collect()} == {i: texts[i] for i in (0, *range(12, 20))}
 
 
+def test_texts_that_share_four_fifths_are_near_duplicates(spark, sf0001):
+    text = prose(60, 200)  # made up for the test
+    near = edited(text, 1, 4)
+    a, b = shingles(text), shingles(near)
+    assert 0.8 <= len(a & b) / len(a | b) < 0.85
+    docs = spark.createDataFrame([(1, text), (2, near)], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, sf0001).collect()] == [1]
+
+
 def test_run_returns_the_packed_corpus(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
