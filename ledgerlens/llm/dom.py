@@ -11,8 +11,9 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-#: Their content is never text for readers.
-HIDDEN = frozenset("head iframe noscript object script style svg template textarea title".split())
+#: Their content is never text for readers. A head isn't among them: what belongs in
+#: one is hidden by itself, and other content shows, as the body of an unclosed head does.
+HIDDEN = frozenset("iframe noscript object script style svg template textarea title".split())
 _RAW = frozenset("script style textarea title".split())
 #: An opening tag ends an open element of these before it, within the same container.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}

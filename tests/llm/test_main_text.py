@@ -41,6 +41,12 @@ def test_pages_without_articles_and_empty_table(spark):
     assert extract_main_text(plain.limit(0)).count() == 0
 
 
+def test_head_without_end_tag_hides_no_text():
+    head = '<html><head><meta charset="utf-8"><title>T</title><style>p {}</style>\n'
+    for rest in ("<body><p>a</p></body></html>", "<p>a</p>", "</head><body><p>a</p></body>"):
+        assert [(n.tag, t) for n in read_page(head + rest) for _, t in n.texts] == [("p", "a")]
+
+
 def test_reader_supplies_end_tags():
     nodes = read_page("<ul><li>a<li>b</ul><p><b>c<br>d<p>e</i></b><div>f<!-- <p>g --></div>h")
     assert [(n.tag, t) for n in nodes for _, t in n.texts] == [("html", "h"), ("li", "a"), ("li", "b"), ("p", "c d"), ("p", "e"), ("div", "f")]
