@@ -5,7 +5,8 @@ the search asks for containment instead: of the item's MinHash sample, how much
 occurs anywhere in the document? Items are partitioned by size, since a small
 item is sampled whole and a large one by its 32 least hashes, and each size has
 its own number of hits that a contained item can't fall short of. What passes
-is checked on the item's full shingle set.
+is checked on the item's full shingle set. An item too short for a shingle is
+looked up as it is, among the documents' runs of as many words.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrow import map_batches
-from ledgerlens.llm.near_duplicates import shingle_sets
+from ledgerlens.llm.near_duplicates import SHINGLE_WORDS, shingle_sets
 from ledgerlens.llm.selection import without_ids
 from ledgerlens.llm.words import WHITE_SPACE, mix, split_words
 
@@ -45,8 +46,8 @@ def contaminated(
 
     An item is held if at least ``least_share`` of its distinct five-word
     shingles occur in the document (words are split at ASCII white space, A-Z
-    lower-cased; an item of fewer words only matches a document of the same
-    words). Returns doc_id, item_id, n_shingles (of the item), n_found and
+    lower-cased; an item of fewer words is held if the document has them in a
+    row, and counts as one shingle). Returns doc_id, item_id, n_shingles (of the item), n_found and
     share, one row per row of ``docs`` and item. Null and wordless texts hold
     and match nothing; repeated items are reported each.
     """
@@ -78,13 +79,22 @@ def item_index(items: pa.Table, least_share: float) -> SimpleNamespace:
 
     ``values`` are the distinct sampled shingles; those at ``begins[k]`` to
     ``begins[k + 1]`` of ``owner`` are the items that value k was sampled from.
+    ``short[n]`` has the ids of the items of n words, fewer than a shingle's, by hash.
     """
     ids, sets, samples = [], [], []
+    short: dict[int, dict[int, list]] = {}
     item_ids = items["item_id"].to_pylist()
     for words in split_words(items["text"].combine_chunks(), WHITE_SPACE, lower=True):
         shingles, bounds = shingle_sets(words)
+        n_words = np.diff(words.bounds)
+        for size in range(1, SHINGLE_WORDS):
+            hashes, first = words.window_hashes(size)
+            text = words.text_of[first]
+            whole = n_words[text] == size
+            for i, value in zip(text[whole].tolist(), hashes[whole].tolist()):
+                short.setdefault(size, {}).setdefault(value, []).append(item_ids[words.first + i])
         for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:])):
-            if end > begin:
+            if n_words[i] >= SHINGLE_WORDS:
                 own = shingles[begin:end]
                 ids.append(item_ids[words.first + i])
                 sets.append(own)
@@ -103,6 +113,7 @@ def item_index(items: pa.Table, least_share: float) -> SimpleNamespace:
         table=table,
         least_hits=np.array([least_hits(len(s), least_share) for s in sets], dtype=np.int64),
         least_share=least_share,
+        short=short,
     )
 
 
@@ -121,6 +132,11 @@ def least_hits(size: int, least_share: float) -> int:
 def _search(batch: pa.RecordBatch, index: SimpleNamespace) -> pa.RecordBatch:
     rows = []
     for words in split_words(batch["text"], WHITE_SPACE, lower=True):
+        for size, items in index.short.items():
+            hashes, first = words.window_hashes(size)
+            known = np.isin(hashes, np.fromiter(items, np.uint64))
+            for t, value in set(zip(words.text_of[first[known]].tolist(), hashes[known].tolist())):
+                rows += [(words.first + t, item, 1, 1, 1.0) for item in items[value]]
         shingles, bounds = shingle_sets(words)
         place = np.flatnonzero(index.table[shingles & _LOW_BITS])
         value = np.searchsorted(index.values, shingles[place])
