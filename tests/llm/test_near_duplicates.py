@@ -1,3 +1,5 @@
+from math import comb
+
 import numpy as np
 import pytest
 
@@ -31,6 +33,12 @@ def test_pair_that_agrees_in_half_of_its_keys_is_found(spark):
     assert {r.component_id for r in rows} == {1}
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_few_pairs_share_no_posted_key(similarity):
+    chance = lambda k: comb(nd.KEYS, k) * similarity**k * (1 - similarity) ** (nd.KEYS - k)
+    assert sum(map(chance, range(nd.KEYS - nd.POSTED + 1))) < 1e-5
+
+
 def test_odd_rows_and_empty_table(odd_rows, no_docs):
     rows = nd.near_duplicates(odd_rows).collect()
     assert len(rows) == 6
