@@ -1,65 +1,49 @@
-"""Encoding texts with a byte-level BPE vocabulary, inside Spark tasks."""
+"""Encoding texts with a byte-level BPE vocabulary and its special token, inside Spark tasks."""
 
 from __future__ import annotations
 
-import base64
-import os
 import re
 
 import numpy as np
 import tiktoken
 
-#: How the vocabulary cuts a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-END_OF_TEXT = "<|endoftext|>"
-_SPACE_RUN = re.compile(r" \s|\s ")
-_WORDS_HELD = 1_000_000
-
-
-def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> bytes:
-    """The vocabulary file's bytes, to be sent to the tasks.
+from ledgerlens.llm.byte_bpe import PieceEncoder
+from ledgerlens.llm.ranks import SPLIT_PATTERN, WordMemory, read_ranks, tokens_by_rank
 
-    ``folder`` defaults to the environment variable TOKENIZER_DIR.
-    """
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
-        return file.read()
+__all__ = ["END_OF_TEXT", "Encoder", "read_ranks"]
 
+END_OF_TEXT = "<|endoftext|>"
+#: White space of this length or more is cut off and encoded by itself: the
+#: library's pattern search runs out of memory at about a million characters.
+_LONG_RUN = re.compile(r"\s{10000,}")
 
-class Encoder(dict):
-    """Token ids of whole texts, remembering the ids of words met before.
 
-    A single space between two words always begins a token, so a text can be
-    encoded word by word; only texts with runs of white space around a space
-    are encoded in one piece. Maps a word to its ids with a space before it.
-    """
+class Encoder(WordMemory):
+    """Token ids of whole texts, and the characters each token covers."""
 
     def __init__(self, ranks: bytes) -> None:
         super().__init__()
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        tokens = tokens_by_rank(ranks)
+        self.ranks = ranks
+        self.pieces: PieceEncoder | None = None
         self.encoding = tiktoken.Encoding(
-            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={END_OF_TEXT: len(merges)}
+            "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={END_OF_TEXT: len(tokens)}
         )
-        self.sizes = np.zeros(len(merges) + 1, dtype=np.int64)
-        for token, rank in merges.items():
-            self.sizes[rank] = len(token)
-        self.sizes[len(merges)] = len(END_OF_TEXT)
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _WORDS_HELD:
-            self.clear()
-        self[word] = ids = self.whole(" " + word)
-        return ids
+        self.sizes = np.array([*map(len, tokens), len(END_OF_TEXT)], dtype=np.int64)
 
     def whole(self, text: str) -> bytes:
+        parts, at = [], 0
+        for run in _LONG_RUN.finditer(text) if len(text) >= 10_000 else ():
+            # The pattern leaves a run's last character to what follows it.
+            end = run.end() - (run.end() < len(text))
+            self.pieces = self.pieces or PieceEncoder(self.ranks)
+            parts += [self._plain(text[at : run.start()]), self.pieces.encode(text[run.start() : end])]
+            at = end
+        return b"".join([*parts, self._plain(text[at:])])
+
+    def _plain(self, text: str) -> bytes:
         return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
-    def ids(self, text: str) -> bytes:
-        """The text's token ids as little-endian unsigned 32-bit numbers."""
-        if _SPACE_RUN.search(text):
-            return self.whole(text)
-        first, *rest = text.split(" ")
-        return self.whole(first) + b"".join(map(self.__getitem__, rest))
-
     def char_spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and past-the-last character of each token.
 
