@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 BLOCKS = frozenset(
@@ -19,7 +20,12 @@ _RAW = frozenset("script style textarea title".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _CONTAINERS = frozenset("article aside body div dl footer form header html main nav ol section table td th ul".split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: As in browsers, elements nested deeper than this are taken as part of the last one that isn't.
+_DEEPEST = 512
+
+#: A comment, a declaration, or the beginning of a tag. What never ends goes on to the end of the page.
+_MARK = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+_ATTRIBUTES = re.compile(r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _TOKEN = re.compile(r"[a-z]+")
 
@@ -42,12 +48,16 @@ def read_page(page: str) -> list[Node]:
 
     Missing end tags are supplied as browsers do for paragraphs, list items and
     table cells; stray end tags are ignored. In a block, character references
-    are decoded and white space is made one space.
+    are decoded and white space is made one space. A tag that has no end takes
+    the rest of the page. From the first tag with an unclosed quote on, a tag
+    ends at the next bracket, quoted or not. The page is read once, forward.
     """
     nodes = [Node("html", -1, 0)]
     open_tags: list[tuple[str, int]] = [("html", 0)]  # inline ones too, with their block
+    n_open: Counter[str] = Counter()
     text: list[str] = []
     place = links = hidden = position = 0
+    quotes_close = True
 
     def end_block() -> None:
         nonlocal place
@@ -64,10 +74,11 @@ def read_page(page: str) -> list[Node]:
             end_block()
         links -= sum(tag == "a" for tag, _ in open_tags[index:])
         hidden -= sum(tag in HIDDEN for tag, _ in open_tags[index:])
+        n_open.subtract(tag for tag, _ in open_tags[index:])
         del open_tags[index:]
 
     while position < len(page):
-        found = _TAG.search(page, position)
+        found = _MARK.search(page, position)
         upto = found.start() if found else len(page)
         if upto > position and not hidden:
             part = page[position:upto]
@@ -77,16 +88,22 @@ def read_page(page: str) -> list[Node]:
         if not found:
             break
         position = found.end()
-        end, tag = found[1], (found[2] or "").lower()
+        end, tag, attributes = found[1], (found[2] or "").lower(), ""
+        if tag:
+            inside = _ATTRIBUTES.match(page, position) if quotes_close else None
+            quotes_close = inside is not None
+            finish = inside.end() if inside else page.find(">", position) + 1
+            if not finish:
+                break
+            attributes, position = page[position : finish - 1], finish
         if not tag or tag == "html":
             continue
         if end:
-            index = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), 0)
-            if index:
-                close(index)
+            if n_open[tag]:
+                close(next(i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag))
             continue
         closes = _CLOSES.get(tag, {"p"} if tag in BLOCKS else ())
-        for i in range(len(open_tags) - 1, 0, -1):
+        for i in range(len(open_tags) - 1 if closes else 0, 0, -1):
             if open_tags[i][0] in closes:
                 close(i)
                 break
@@ -96,19 +113,22 @@ def read_page(page: str) -> list[Node]:
         nodes[block].inner_tags += 1
         if tag in BLOCKS:
             end_block()
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[3])) if found[3] else ""
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)) if attributes else ""
             nodes.append(Node(tag, block, nodes[block].depth + 1, tuple(_TOKEN.findall(names.lower()))))
             block = len(nodes) - 1
         elif tag == "br":
             text.append(" ")
-        if tag in VOID or found[3].endswith("/") and tag not in BLOCKS and tag not in HIDDEN:
+        if tag in VOID or attributes.endswith("/") and tag not in BLOCKS and tag not in HIDDEN:
             continue
         if tag in _RAW:
-            finish = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, position)
+            finish = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, position)
             position = finish.end() if finish else len(page)
             continue
+        if len(open_tags) > _DEEPEST:
+            continue
         links += tag == "a"
         hidden += tag in HIDDEN
+        n_open[tag] += 1
         open_tags.append((tag, block))
     end_block()
     return nodes

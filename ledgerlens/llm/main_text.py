@@ -119,17 +119,19 @@ def examples(page: str) -> list[tuple[np.ndarray, bool]]:
     of the page are read, one of them cut short, with the article in another
     frame and furniture inside and outside it that holds the page's own sentences.
     """
-    found = re.search(r"<(article|main)\b[^>]*>(.*)</\1>", page, re.S | re.I)
-    if not found:
+    begin = re.search(r"<(article|main)\b[^>]*(?:>|\Z)", page, re.I)
+    *_, end = [None, *re.finditer(f"</{begin[1]}>", page, re.I)] if begin else [None]
+    if not end or end.start() < begin.end():
         return []
-    sentences = re.findall(r"[^<>.]{20,200}\.", found[2]) or ["."]
+    content = page[begin.end() : end.start()]
+    sentences = re.findall(r"[^<>.]{20,200}\.", content) or ["."]
     pick = np.random.default_rng(len(page))
-    versions = [(page, found[0][: found.start(2) - found.start()])]
+    versions = [(page, begin[0])]
     for cut in (False, True):
         extras = [_EXTRAS[k].replace("{}", sentences[k % len(sentences)]) for k in pick.permutation(len(_EXTRAS))[:4]]
-        frame, end = _FRAMES[pick.integers(len(_FRAMES))]
-        article = "</p>".join(found[2].split("</p>")[:3]) if cut else found[2]
-        made = [page[: found.start()], *extras[:2], frame, article, *extras[2:], end, page[found.end() :]]
+        frame, frame_end = _FRAMES[pick.integers(len(_FRAMES))]
+        article = "</p>".join(content.split("</p>")[:3]) if cut else content
+        made = [page[: begin.start()], *extras[:2], frame, article, *extras[2:], frame_end, page[end.end() :]]
         versions.append(("".join(made), frame))
     pairs = []
     for version, mark in versions:

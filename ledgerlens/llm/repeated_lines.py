@@ -9,7 +9,7 @@ document; texts are never shuffled to find it.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrow import map_batches, numbers, run_starts, whole_groups
 from ledgerlens.llm.words import WHITE_SPACE, split_words
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, job_folder
 
 
 def line_bitmaps(
@@ -40,10 +40,12 @@ def line_bitmaps(
     Every row counts as a document; a null text is an empty line.
     """
     checkpoint_root(docs.sparkSession)
+    keys = f"{job_folder(docs.sparkSession, 'lines')}/keys"
     text = F.coalesce(F.col(text_column), F.lit(""))
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     place = ["line", "doc_id", "text_hash", "position"]
-    lines = map_batches(texts, _line_keys, _LINES).repartitionByRange(*place).sortWithinPartitions(*place).checkpoint()
+    map_batches(texts, _line_keys, _LINES).write.parquet(keys)  # read twice: to find the ranges, and to fill them
+    lines = docs.sparkSession.read.parquet(keys).repartitionByRange(*place).sortWithinPartitions(*place).checkpoint()
     dropped = lines.mapInArrow(
         _dropper(_spread_lines(lines), least_documents, keep_first),
         "doc_id long, text_hash long, n_lines int, position int",
@@ -58,6 +60,7 @@ def drop_repeated_lines(
     docs: DataFrame,
     least_documents: int = 10,
     keep_first: bool = False,
+    whole_from: float | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -67,6 +70,9 @@ def drop_repeated_lines(
     text comes back empty); n_lines and n_dropped count the lines before and
     those removed. Other columns are unchanged, except that ones already called
     n_lines or n_dropped are replaced. See ``line_bitmaps`` for which lines go.
+    With ``whole_from``, a text that would lose this share of its characters or
+    more stays whole: it is a copy of others, to be judged as one, and not a text
+    of its own with lines that others have too.
     """
     bitmaps = line_bitmaps(docs, least_documents, keep_first, id_column, text_column)
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -75,7 +81,7 @@ def drop_repeated_lines(
     same = F.col("row.id").cast("long").eqNullSafe(F.col("doc_id")) & (F.xxhash64("text") == F.col("text_hash"))
     joined = rows.join(bitmaps, same, "left").select("row", "text", "bitmap")
     cleaned = map_batches(
-        joined, _clean, f"row {joined.schema['row'].dataType.simpleString()}, text string, n_lines long, n_dropped long"
+        joined, _cleaner(whole_from), f"row {joined.schema['row'].dataType.simpleString()}, text string, n_lines long, n_dropped long"
     )
     kept = [F.col("text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns if c in (*others, text_column)]
     return cleaned.select(*kept, "n_lines", "n_dropped")
@@ -176,10 +182,17 @@ def kept_lines(text: str, bitmap: bytes | None) -> tuple[str, int, int]:
     return "\n".join(stay), len(lines), len(lines) - len(stay)
 
 
-def _clean(batch: pa.RecordBatch) -> pa.RecordBatch:
-    rows = [kept_lines(t, b) for t, b in zip(batch["text"].to_pylist(), batch["bitmap"].to_pylist())]
-    text, before, dropped = zip(*rows)
-    return pa.RecordBatch.from_arrays(
-        [batch["row"], pa.array(text, pa.string()), pa.array(before, pa.int64()), pa.array(dropped, pa.int64())],
-        names=["row", "text", "n_lines", "n_dropped"],
-    )
+def _cleaner(whole_from: float | None) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    def clean(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for text, bitmap in zip(batch["text"].to_pylist(), batch["bitmap"].to_pylist()):
+            left, before, dropped = kept_lines(text, bitmap)
+            copy = whole_from is not None and dropped and len(text) - len(left) >= whole_from * len(text)
+            rows.append((text, before, 0) if copy else (left, before, dropped))
+        text, before, dropped = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [batch["row"], pa.array(text, pa.string()), pa.array(before, pa.int64()), pa.array(dropped, pa.int64())],
+            names=["row", "text", "n_lines", "n_dropped"],
+        )
+
+    return clean

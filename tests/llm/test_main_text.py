@@ -1,5 +1,13 @@
-from ledgerlens.llm.dom import read_page
-from ledgerlens.llm.main_text import extract_main_text
+"""Page reading, the choice of elements, and whole pages whose article is known."""
+
+import time
+from itertools import product
+
+import numpy as np
+import pytest
+
+from ledgerlens.llm.dom import Node, read_page
+from ledgerlens.llm.main_text import decode, examples, extract_main_text
 from tests.llm.conftest import prose
 
 SCHEMA = "page_id long, url string, html string, text string"
@@ -50,3 +58,37 @@ def test_head_without_end_tag_hides_no_text():
 def test_reader_supplies_end_tags():
     nodes = read_page("<ul><li>a<li>b</ul><p><b>c<br>d<p>e</i></b><div>f<!-- <p>g --></div>h")
     assert [(n.tag, t) for n in nodes for _, t in n.texts] == [("html", "h"), ("li", "a"), ("li", "b"), ("p", "c d"), ("p", "e"), ("div", "f")]
+
+
+def test_unclosed_quotes_leave_no_markup():
+    text = lambda page: [t for _, t in sorted(block for n in read_page(page) for block in n.texts)]
+    assert text('<p>one <b title="x>bold</b> and <i>more</i></p><p>two</p>') == ["one bold and more", "two"]
+    assert text("<p>a</p><p class='b' title=\"c>d</p>e") == ["a", "d", "e"]
+    assert text("<p>a</p><p>b <a href=") == ["a", "b"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a>", "<!", '<b title="x>', '<a "b>" ', "</i><b>", "<p><b></i>", "</script ", "<article>", "<article ", "<td><p></b>"])
+def test_broken_pages_take_linear_time(part):
+    page = part * (1_000_000 // len(part))  # made up; a quadratic reader would take minutes
+    begun = time.monotonic()
+    read_page(page)
+    examples(page)
+    assert time.monotonic() - begun < 30
+
+
+def test_decoding_finds_the_best_of_all_choices():
+    pick = np.random.default_rng(5)
+    for _ in range(150):
+        n = int(pick.integers(1, 8))
+        parents = [-1] + [int(pick.integers(0, i)) for i in range(1, n)]
+        nodes = [Node("div", p, 0, (), [(i, "x" * int(pick.integers(0, 30)))]) for i, p in enumerate(parents)]
+        odds = pick.normal(0, 1, n).tolist()
+        best: dict[tuple, float] = {}
+        for states in product(range(3), repeat=n):  # before, in and after the main text
+            steps = [s - (states[p] if p >= 0 else 0) for s, p in zip(states, parents)]
+            if min(steps) >= 0:
+                gains = [o * len(node.texts[0][1]) ** 0.5 for o, node in zip(odds, nodes)]
+                total = sum(g if s == 1 else -g for g, s in zip(gains, states)) - 0.5 * sum(steps)
+                kept = tuple(s == 1 for s in states)
+                best[kept] = max(best.get(kept, total), total)
+        assert best[tuple(decode(nodes, odds))] == pytest.approx(max(best.values()))

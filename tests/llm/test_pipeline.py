@@ -36,3 +36,28 @@ def test_texts_that_share_four_fifths_are_near_duplicates(spark, sf0001):
 
 def test_run_returns_the_packed_corpus(spark, sf0001):
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+
+
+def through_filters(spark, rows, columns, folder):
+    docs = spark.createDataFrame(rows, columns)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).checkpoint()
+    return docs
+
+
+def test_one_whole_text_of_many_near_copies_survives(spark, sf0001):
+    lines = [" ".join(prose(70 + i, 12).split()) for i in range(12)]  # made up for the test
+    texts = {i: "\n".join([*lines, " ".join(prose(90 + i, 12).split())]) for i in range(12)}
+    kept = through_filters(spark, list(texts.items()), "doc_id long, text string", sf0001).collect()
+    assert [(r.doc_id, r.text) for r in kept] == [(0, texts[0])]
+
+
+def test_odd_rows_pass_all_stages(spark, sf0001):
+    text = prose(81, 80)  # made up for the test
+    rows = [(1, None), (2, ""), (3, " \n\n"), (4, text), (4, text), (5, "one"), (None, None)]
+    columns = "doc_id long, text string"
+    kept = through_filters(spark, rows, columns, sf0001).collect()
+    assert {r.doc_id for r in kept} == {None, 1, 2, 3, 4, 5} and [r.text for r in kept if r.doc_id == 4] == [text] * 2
+    assert corpus_pipeline.pack(spark, through_filters(spark, rows, columns, sf0001), sf0001).count() >= 7
+    none = through_filters(spark, [], columns, sf0001)
+    assert none.columns == ["doc_id", "text"] and corpus_pipeline.pack(spark, none, sf0001).count() == 0
