@@ -22,6 +22,10 @@ from ledgerlens.session import job_folder
 from ledgerlens.sources.tables import table_path
 
 
+#: Share of a text's characters in repeated lines from which it counts as a copy of others.
+COPIED_SHARE = 0.8
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the model trained on the labels table doesn't find toxic."""
     grades = toxicity_grades(docs, spark.read.parquet(table_path(sf_dir, "labels")))
@@ -31,11 +35,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lines that stand in ten documents or more stay in the first only; emptied documents go.
 
-    So a text with many copies keeps one whole.
+    A text that consists mostly of such lines is a copy of others: it stays whole,
+    so that the next stage finds it like them and keeps one of them all.
     """
-    cleaned = drop_repeated_lines(docs, least_documents=10, keep_first=True)
-    some = (F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    left = cleaned.where(some).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    cleaned = drop_repeated_lines(docs, least_documents=10, keep_first=True, whole_from=COPIED_SHARE)
+    left = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)
 
 
