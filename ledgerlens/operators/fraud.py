@@ -47,18 +47,18 @@ def velocity_metrics(
 
     Rows with a NULL customer or timestamp are left out. With a threshold
     only rows whose amount is above it take part. Buckets are half-open
-    ``[start, end)`` and labelled by their start; weekly buckets (``W``) are
-    labelled by the closing Sunday and monthly ones (``M``) by the month's
-    last day. Only buckets holding a row appear.
+    ``[start, end)`` and labelled by their start; those of calendar periods
+    (``W``, ``M``, ``Q``, ``Y``) by their last day, weeks closing on Sunday.
+    Buckets that begin with the data (``7H``, ``2W``) are the same for all
+    customers, those without a name included. Only buckets holding a row appear.
     """
     width = parse_width(time_window)
-    rows = _amount_filter(df, amount, amount_threshold).filter(
-        F.col(customer).isNotNull() & F.col(ts).isNotNull()
-    )
+    chosen = _amount_filter(df, amount, amount_threshold)
+    rows = chosen.filter(F.col(customer).isNotNull() & F.col(ts).isNotNull())
     label = width.label
     x = clean_double(amount)
     return (
-        rows.groupBy(F.col(customer).alias(customer), bucket_label(rows, ts, width).alias(label))
+        rows.groupBy(F.col(customer).alias(customer), bucket_label(chosen, ts, width).alias(label))
         .agg(
             F.count(txn_id).alias("txn_count"),
             sum_or_zero(x).alias("amount_sum"),
@@ -80,10 +80,37 @@ def velocity_counts(
     rows = df.filter(F.col(customer).isNotNull() & F.col(ts).isNotNull())
     x = clean_double(amount)
     return rows.groupBy(
-        F.col(customer).alias(customer), bucket_label(rows, ts, width).alias(width.label)
+        F.col(customer).alias(customer), bucket_label(df, ts, width).alias(width.label)
     ).agg(F.count(x).alias("amount_count"), sum_or_zero(x).alias("amount_sum"))
 
 
+def velocity_side_by_side(
+    df: DataFrame,
+    time_windows: Sequence[str],
+    *,
+    customer: str = "customer_id",
+    ts: str = "transaction_date",
+    amount: str = "amount",
+) -> DataFrame:
+    """Velocity over several widths of calendar periods, each row naming its width in ``time_window``.
+
+    Every transaction is read once and counted in one bucket of each width:
+    ``period_end`` (its last day), ``txn_count``, ``amount_sum`` and
+    ``amount_mean``. Rows without customer or time are left out.
+    """
+    widths = {window: parse_width(window) for window in time_windows}
+    if any(width.kind == "fixed" for width in widths.values()):
+        raise ValueError("velocity_side_by_side takes weeks, months, quarters and years")
+    x = clean_double(amount)
+    buckets = F.array(
+        *[F.struct(F.lit(w).alias("time_window"), bucket_label(df, ts, width).alias("period_end")) for w, width in widths.items()]
+    )
+    rows = df.filter(F.col(customer).isNotNull() & F.col(ts).isNotNull()).select(customer, x.alias("_amount"), F.inline(buckets))
+    return rows.groupBy("time_window", customer, "period_end").agg(
+        F.count("*").alias("txn_count"), sum_or_zero(F.col("_amount")).alias("amount_sum"), F.avg("_amount").alias("amount_mean")
+    )
+
+
 DESCRIBE_STATS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
 

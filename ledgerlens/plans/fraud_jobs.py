@@ -235,3 +235,23 @@ def run_fraud_notebook_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return reports.fraud_notebook_report(_transactions(spark, data_dir))
 
+
+def run_velocity_long_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Velocity per customer over fortnights, quarters and years, to show slow build-ups."""
+    return fraud.velocity_side_by_side(_transactions(spark, data_dir), ["2W", "Q", "Y"])
+
+
+VELOCITY_LONG_WINDOWS_SQL = """
+WITH f AS (SELECT CAST(date_trunc('week', min(transaction_date)) AS DATE) + 6 AS d FROM card_transactions),
+t AS (SELECT customer_id, amount, CAST(transaction_date AS DATE) AS day FROM card_transactions
+      WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+p AS (
+  SELECT '2W' AS time_window, customer_id, amount, d + 14 * CAST(ceil((day - d) / 14.0) AS INTEGER) AS period_end FROM t, f
+  UNION ALL
+  SELECT 'Q', customer_id, amount, CAST(date_trunc('quarter', day) + INTERVAL 3 MONTH AS DATE) - 1 FROM t
+  UNION ALL
+  SELECT 'Y', customer_id, amount, make_date(year(day), 12, 31) FROM t)
+SELECT time_window, customer_id, period_end, count(*) AS txn_count, coalesce(sum(amount), 0) AS amount_sum,
+  avg(amount) AS amount_mean
+FROM p GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ with a drifted schema fails loudly instead of being inferred differently.
 
 from __future__ import annotations
 
+import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -104,6 +105,11 @@ def with_arrival_order(df: DataFrame, name: str = "_arrival") -> DataFrame:
     Rows arrive in file order: files by name, then rows by their position in
     the file. The position is a struct ``(file, row)`` that sorts in arrival
     order; it is read from Parquet metadata, so it needs no shuffle and is
-    the same however the files are split into tasks.
+    the same however the files are split into tasks. Where the files' names
+    already sort by their numbers, as those Spark writes do, they are taken as
+    they are, which spares every row the padding of numbers.
     """
-    return df.withColumn(name, arrival_position())
+    files = df.inputFiles()
+    if sorted(files) != sorted(files, key=lambda path: re.sub("[0-9]+", lambda n: n[0].zfill(20), path)):
+        return df.withColumn(name, arrival_position())
+    return df.withColumn(name, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))

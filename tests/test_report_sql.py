@@ -20,6 +20,7 @@ CASES = [
     (fraud_jobs.run_velocity_high_value, fraud_jobs.VELOCITY_HIGH_VALUE_SQL),
     (fraud_jobs.run_velocity_weekly, fraud_jobs.VELOCITY_WEEKLY_SQL),
     (fraud_jobs.run_velocity_monthly, fraud_jobs.VELOCITY_MONTHLY_SQL),
+    (fraud_jobs.run_velocity_long_windows, fraud_jobs.VELOCITY_LONG_WINDOWS_SQL),
     (fraud_jobs.run_velocity_counts, fraud_jobs.VELOCITY_COUNTS_SQL),
     (fraud_jobs.run_velocity_describe, fraud_jobs.VELOCITY_DESCRIBE_SQL),
     (fraud_jobs.run_geographic_patterns, fraud_jobs.GEOGRAPHIC_PATTERNS_SQL),
