@@ -1,10 +1,10 @@
 """Stepped-up authentication alerts, raised batch by batch.
 
-Every micro-batch is judged by what came before it. What later batches need to
-know is kept as small summaries, written under the batch's id: sums per
-location and day, amount sums per day, transactions per customer and hour, and
-the customer's merchant categories when they are new. A replayed batch replaces
-its own summaries and alerts and reads none of later batches.
+Every micro-batch is judged by what came before it. Two rules need to know the
+customer: see ``customer_watch``. For the others, small summaries are written
+under the batch's id: sums per location and day, and amount sums per day. A
+replayed batch replaces its own summaries and alerts and reads none of later
+batches.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clean_double
 from ledgerlens.operators.joins import lookup_join
+from ledgerlens.streaming.customer_watch import customer_alerts
 from ledgerlens.streaming.runner import read_batches, run_to_end, write_batch
 
 ALERTS = "rule string, customer_id string, transaction_id string, event_time timestamp_ntz, value double"
@@ -28,7 +29,10 @@ def auth_alerts(
     z_threshold: float = 3.0,
     max_per_hour: int = 10,
 ) -> DataFrame:
-    """Alerts over a transaction stream, under ``folder/alerts`` after each batch.
+    """Alerts over a transaction stream, written after each batch.
+
+    The stream is read by two queries, with one checkpoint each: that of the
+    customers' rules writes under ``folder/customers``, the other under ``folder/alerts``.
 
     * ``high_risk_location``: on the days before, the location had at least
       ``min_transactions`` transactions and this fraud rate or more (value: the rate);
@@ -48,15 +52,15 @@ def auth_alerts(
         rows = batch.where("transaction_date IS NOT NULL").withColumn("day", F.to_date("transaction_date"))
         risky = _risky_locations(rows, f"{folder}/locations", batch_id, min_transactions, risk_threshold)
         usual = _usual_amounts(rows, f"{folder}/amounts", batch_id)
-        alerts = (
-            _row_alerts(rows, risky, usual, z_threshold)
-            .unionByName(_velocity_alerts(rows, f"{folder}/hours", batch_id, max_per_hour))
-            .unionByName(_category_alerts(rows, f"{folder}/categories", batch_id))
-        )
-        write_batch(alerts, f"{folder}/alerts", batch_id)
+        write_batch(_row_alerts(rows, risky, usual, z_threshold), f"{folder}/alerts", batch_id)
+
+    def process_customers(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{folder}/customers", batch_id)
 
     run_to_end(stream, process, f"{folder}/checkpoint")
-    return read_batches(spark, f"{folder}/alerts", spark.createDataFrame([], ALERTS)).drop("batch_id")
+    run_to_end(customer_alerts(stream, max_per_hour), process_customers, f"{folder}/customers-checkpoint")
+    none = spark.createDataFrame([], ALERTS)
+    return read_batches(spark, f"{folder}/alerts", none).unionByName(read_batches(spark, f"{folder}/customers", none)).drop("batch_id")
 
 
 def _summaries(own: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -100,48 +104,3 @@ def _row_alerts(rows: DataFrame, risky: DataFrame, usual: DataFrame, z_threshold
     fired = F.array(*[F.struct(F.lit(rule).alias("rule"), value.alias("value")) for rule, value in rules.items()])
     alerts = known.select(F.inline(fired), "customer_id", "transaction_id", F.col("transaction_date").alias("event_time"))
     return alerts.where("value IS NOT NULL")
-
-
-def _velocity_alerts(rows: DataFrame, path: str, batch_id: int, max_per_hour: int) -> DataFrame:
-    own = (
-        rows.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", F.date_trunc("hour", "transaction_date").cast("timestamp_ntz").alias("event_time"))
-        .agg(F.count("transaction_id").alias("n"))
-    )
-    # Batches come nearly in time order, so the bounds skip most files of earlier ones.
-    first, last = rows.agg(F.min("transaction_date"), F.max("transaction_date")).first()
-    hours = _summaries(own, path, batch_id)
-    if first is not None:
-        hours = hours.where(F.col("event_time").between(first.replace(minute=0, second=0, microsecond=0), last))
-    earlier = F.coalesce(F.sum(F.when(F.col("batch_id") < batch_id, F.col("n"))), F.lit(0))
-    counts = hours.groupBy("customer_id", "event_time").agg(F.sum("n").alias("n"), earlier.alias("earlier"))
-    return counts.where((F.col("n") > max_per_hour) & (F.col("earlier") <= max_per_hour)).select(
-        F.lit("velocity_breach").alias("rule"),
-        "customer_id",
-        F.lit(None).cast("string").alias("transaction_id"),
-        "event_time",
-        F.col("n").cast("double").alias("value"),
-    )
-
-
-def _category_alerts(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Each customer's category (or lack of one) is kept once, by the batch that shows it first."""
-    own = (
-        rows.where("customer_id IS NOT NULL")
-        .groupBy("customer_id", "merchant_category")
-        .agg(F.min(F.struct("transaction_date", "transaction_id")).alias("first"))
-    )
-    earlier = read_batches(rows.sparkSession, path, own).where(F.col("batch_id") < batch_id).alias("earlier")
-    same = (F.col("own.customer_id") == F.col("earlier.customer_id")) & F.col("own.merchant_category").eqNullSafe(
-        F.col("earlier.merchant_category")
-    )
-    uses = _summaries(own.alias("own").join(earlier, same, "left_anti"), path, batch_id)
-    starts = uses.groupBy("customer_id").agg(F.min("first.transaction_date").alias("start"))
-    new = uses.where((F.col("batch_id") == batch_id) & F.col("merchant_category").isNotNull())
-    return new.join(starts, "customer_id").where("first.transaction_date > start").select(
-        F.lit("new_category").alias("rule"),
-        "customer_id",
-        F.col("first.transaction_id").alias("transaction_id"),
-        F.col("first.transaction_date").alias("event_time"),
-        F.lit(None).cast("double").alias("value"),
-    )

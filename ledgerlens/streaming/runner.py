@@ -74,6 +74,12 @@ def run_to_end(
     query.awaitTermination()
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB instead of the heap, unless the session names another store."""
+    if spark.conf.get(STATE_STORE, HEAP_STORE) == HEAP_STORE:
+        spark.conf.set(STATE_STORE, ROCKSDB_STORE)
+
+
 def read_batches(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """All batch outputs under ``path``; empty (shaped like ``like``) if none ran."""
     try:
@@ -94,8 +100,7 @@ def run_update_aggregation(
     executors keep state in RocksDB, on disk instead of in their heap.
     """
     spark = aggregated.sparkSession
-    if spark.conf.get(STATE_STORE, HEAP_STORE) == HEAP_STORE:
-        spark.conf.set(STATE_STORE, ROCKSDB_STORE)
+    keep_state_on_disk(spark)
     updates = f"{folder}/updates"
 
     def process(batch: DataFrame, batch_id: int) -> None:
