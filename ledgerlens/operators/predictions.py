@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,35 +33,35 @@ def outcome_matrix(df: DataFrame) -> DataFrame:
     return cells.withColumn("share", F.col("predictions") / total)
 
 
-def score_auc(df: DataFrame) -> DataFrame:
-    """Per model version: ROC AUC of its score against the known outcome.
+def score_auc(df: DataFrame, keys: Sequence[str] = ("model_version",)) -> DataFrame:
+    """Per group of ``keys``: ROC AUC of the models' score against the known outcome.
 
     The score is ``fraud_probability`` for fraud models and ``risk_score``
     for credit models. AUC is the share of (positive, negative) pairs where
     the positive scores higher, ties counting one half. Rows are first
-    counted per version and distinct score (map-side combined); the count
+    counted per group and distinct score (map-side combined); the count
     of negatives below each score is a bucketed running sum over those
-    distinct scores (``running_totals``), so no version is held in one task.
+    distinct scores (``running_totals``), so no group is held in one task.
     """
     score = F.when(F.col("prediction_type") == "fraud", clean_double("fraud_probability")).when(
         F.col("prediction_type") == "credit_default", clean_double("risk_score")
     )
     outcome = F.col("actual_outcome")
     labelled = df.select(
-        "model_version",
+        *keys,
         score.alias("score"),
         F.when(outcome.isin(*POSITIVE_OUTCOMES), 1)
         .when(outcome.isin(*NEGATIVE_OUTCOMES), 0)
         .alias("label"),
     ).filter(F.col("label").isNotNull() & F.col("score").isNotNull())
-    per_score = labelled.groupBy("model_version", "score").agg(
+    per_score = labelled.groupBy(*keys, "score").agg(
         F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg")
     )
-    with_running, _ = running_totals(per_score, ["model_version"], "score", "neg")
+    with_running, _ = running_totals(per_score, keys, "score", "neg")
     wins = with_running.withColumn("neg_below", F.col("_cum") - F.col("neg")).withColumn(
         "wins", F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))
     )
-    return wins.groupBy("model_version").agg(
+    return wins.groupBy(*keys).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
         F.try_divide(F.sum("wins"), F.sum("pos").cast("double") * F.sum("neg")).alias("auc"),

@@ -8,8 +8,7 @@ position ``q * (n - 1)`` of the ascending values, with distributed steps:
 1. Count each distinct value per group; the count is combined map-side, so
    a value repeated on a third of the rows is one row here.
    The counts are written to the shared folder, so the input is read once.
-2. Cut the distinct values into value-ordered buckets of about a million at
-   approximate quantiles of the distinct values.
+2. Range-partition the distinct values into ordered buckets of about a million.
 3. Per group and bucket, total the counts; a running sum over those few
    bucket rows gives each bucket's offset within its group.
 4. Inside each bucket a running sum gives each value's cumulative count;
@@ -47,24 +46,23 @@ def running_totals(
     ``df`` holds one row per group and distinct ``order`` value. Returns the
     rows with ``_cum`` (the inclusive running sum) and ``_group_total``, and
     the per-group bucket totals (``keys, _bucket, _bucket_total``). The rows are
-    written once and cut into buckets of about ``bucket_rows`` at approximate
-    quantiles of the order values, so each window holds one bucket of one
-    group, and a running sum over the bucket rows of a group gives each
-    bucket's offset.
+    written once and range-partitioned into buckets of about ``bucket_rows``, so
+    each window holds one bucket of one group, and a running sum over the
+    bucket rows of a group gives each bucket's offset.
     """
     keys = list(keys)
-    folder = job_folder(df.sparkSession, "running-totals")
-    df.write.parquet(folder)
-    df = df.sparkSession.read.parquet(folder)
-    buckets = -(-df.count() // bucket_rows)
-    cuts = [i / buckets for i in range(1, buckets)]
-    # A value's bucket is the number of cut points below it.
-    found = df.select(F.percentile_approx(order, cuts, max(10_000, 10 * buckets))).first()[0] if cuts else []
-    if found:
-        bounds = F.array(*[F.lit(float(b)) for b in sorted(set(found))])
-        ranged = df.withColumn("_bucket", F.size(F.filter(bounds, lambda b: b < F.col(order))))
+    spark = df.sparkSession
+    folder = job_folder(spark, "running-totals")
+    df.write.parquet(f"{folder}/rows")
+    ranged = spark.read.parquet(f"{folder}/rows")
+    buckets = -(-ranged.count() // bucket_rows)
+    if buckets > 1:
+        # Written too, since a bucket must keep its rows when a task is repeated.
+        parts = ranged.repartitionByRange(buckets, *keys, order).withColumn("_bucket", F.spark_partition_id())
+        parts.write.parquet(f"{folder}/buckets")
+        ranged = spark.read.parquet(f"{folder}/buckets")
     else:
-        ranged = df.withColumn("_bucket", F.lit(0))
+        ranged = ranged.withColumn("_bucket", F.lit(0))
     totals = ranged.groupBy(*keys, "_bucket").agg(F.sum(amount).alias("_bucket_total"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

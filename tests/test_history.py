@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from ledgerlens.plans import history_jobs as h
+from ledgerlens.plans import monitoring_jobs as m
 from tests.compare import RAW_TABLES, assert_same_rows
 
 CASES = [
@@ -15,6 +16,9 @@ CASES = [
     (h.run_risk_segment_migration, h.RISK_SEGMENT_MIGRATION_SQL),
     (h.run_application_history_features, h.APPLICATION_HISTORY_FEATURES_SQL),
     (h.run_transaction_history_features, h.TRANSACTION_HISTORY_FEATURES_SQL),
+    (h.run_transaction_profile_at_time, h.TRANSACTION_PROFILE_AT_TIME_SQL),
+    (h.run_credit_decision_overrides, h.CREDIT_DECISION_OVERRIDES_SQL),
+    (m.run_monthly_monitoring_report, m.MONTHLY_MONITORING_REPORT_SQL),
 ]
 
 
