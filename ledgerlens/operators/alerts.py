@@ -13,7 +13,7 @@ A transaction needs stepped-up authentication when any rule fires:
 NULLs make a rule false. Per-key statistics (per location, per customer
 and hour, per customer and category, per customer) are algebraic
 aggregates; each is joined back to the rows with ``lookup_join``, which
-splits hot keys off to a bounded broadcast.
+spreads hot keys over many tasks.
 """
 
 from __future__ import annotations
@@ -76,12 +76,11 @@ def stepped_up_auth_flags(
     std = txns.select(F.stddev_samp(x)).scalar()
     zscore = F.abs(F.try_divide(x - mean, std))
 
-    hot_location = hot_keys(rows, "location")
-    hot_hour = hot_keys(rows, ["customer_id", "_hour"])
-    hot_category = hot_keys(rows, ["customer_id", "merchant_category"])
+    by_hour, by_category = ["customer_id", "_hour"], ["customer_id", "merchant_category"]
+    hot_location, hot_hour, hot_category = hot_keys(rows, "location", by_hour, by_category)
     out = lookup_join(rows, risky_locations, "location", hot=hot_location)
-    out = lookup_join(out, busy_hours, ["customer_id", "_hour"], hot=hot_hour)
-    out = lookup_join(out, new_uses, ["customer_id", "merchant_category"], hot=hot_category)
+    out = lookup_join(out, busy_hours, by_hour, hot=hot_hour)
+    out = lookup_join(out, new_uses, by_category, hot=hot_category)
     flagged = out.select(
         "transaction_id",
         "customer_id",

@@ -45,8 +45,7 @@ def clean_numeric(
     no value stays NULL. Listed columns become doubles.
 
     Quantiles are exact (linear interpolation) by default, computed with
-    ``exact_quantiles``; the NULLs' median copies are added as weighted
-    counts, so the filled column is never materialised. With
+    ``exact_quantiles``, first of the values and then of the filled ones. With
     ``approx_accuracy`` the Greenwald-Khanna sketch of ``percentile_approx``
     is used instead, whose rank error is at most ``n / approx_accuracy``
     and whose memory is fixed. The exact path runs one rank search for all
@@ -71,31 +70,18 @@ def clean_numeric(
         )
         cap = {c: caps.select(c).scalar() for c in present}
         return df.withColumns({c: _cap(filled[c], cap[c]) for c in present})
-    # All columns share one rank search: stacked as (column, value) rows and
-    # grouped by column. The results are one row per column, read once.
-    stacked = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), xs[c].alias("_x")) for c in present]))
-    )
-    total = df.count()
-    medians = {
-        r["_col"]: (r["q0"], r["n"])
-        for r in exact_quantiles(stacked, "_x", [0.5], ["_col"]).collect()
-    }
-    fills = df.sparkSession.createDataFrame(
-        [(c, float(m), total - n) for c, (m, n) in medians.items()], "_col string, _v double, _c long"
-    )
-    caps = {
-        r["_col"]: r["q0"]
-        for r in exact_quantiles(stacked, "_x", [upper_quantile], ["_col"], extra=fills).collect()
-    }
-    cleaned = {}
-    for c in present:
-        if c not in medians:
-            cleaned[c] = xs[c]
-            continue
-        m, cap = F.lit(float(medians[c][0])), F.lit(float(caps[c]))
-        cleaned[c] = _cap(F.coalesce(xs[c], m), cap)
-    return df.withColumns(cleaned)
+
+    def quantile(columns: dict[str, Column], q: float) -> dict[str, float]:
+        # All columns share one rank search: stacked as (column, value) rows and
+        # grouped by column. The results are one row per column, read once.
+        rows = F.array(*[F.struct(F.lit(c).alias("_col"), x.alias("_x")) for c, x in columns.items()])
+        found = exact_quantiles(df.select(F.inline(rows)), "_x", [q], ["_col"])
+        return {r["_col"]: float(r["q0"]) for r in found.collect()}
+
+    medians = quantile(xs, 0.5)
+    filled = {c: F.coalesce(xs[c], F.lit(m)) for c, m in medians.items()}
+    caps = quantile(filled, upper_quantile) if filled else {}
+    return df.withColumns({c: _cap(filled[c], F.lit(caps[c])) if c in filled else xs[c] for c in present})
 
 
 def normalize_features(

@@ -1,23 +1,24 @@
-"""Exact quantiles without holding a column in one task.
+"""Exact quantiles without holding or sorting a column.
 
 ``F.percentile`` keeps every distinct value of a group in one aggregation
 buffer, so a global quantile over a large table lands in a single task.
 ``exact_quantiles`` gives the same answer, linear interpolation at
 position ``q * (n - 1)`` of the ascending values, with distributed steps:
 
-1. Count each distinct value per group; the count is combined map-side, so
-   a value repeated on a third of the rows is one row here.
-   The counts are written to the shared folder, so the input is read once.
-2. Range-partition the distinct values into ordered buckets of about a million.
-3. Per group and bucket, total the counts; a running sum over those few
+1. A quantile sketch per group gives a narrow range of values around each
+   wanted quantile. Values outside these ranges matter only by their number.
+2. Count each distinct value within the ranges, and all values of each gap
+   between them as one. The counts are combined map-side.
+3. Range-partition the counted values into ordered buckets of about a million.
+4. Per group and bucket, total the counts; a running sum over those few
    bucket rows gives each bucket's offset within its group.
-4. Inside each bucket a running sum gives each value's cumulative count;
+5. Inside each bucket a running sum gives each value's cumulative count;
    with the offset it is the value's last 0-based rank in its group.
-5. The value at rank ``r`` is the smallest value whose cumulative count
+6. The value at rank ``r`` is the smallest value whose cumulative count
    exceeds ``r``: a plain ``min`` aggregate.
 
-Optional ``weight`` counts a row as that many copies, and ``extra`` adds
-copies of one value per group (for a filled column without filling it).
+A sketch can be wrong, if very rarely. Then a wanted rank falls into a gap,
+which step 6 notices, and the search is done again over all values.
 """
 
 from __future__ import annotations
@@ -28,9 +29,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clean_double
-from ledgerlens.session import job_folder
+from ledgerlens.operators.joins import lookup_join
+from ledgerlens.session import checkpoint_root, job_folder
 
 BUCKET_ROWS = 1_000_000
+#: Size parameter of the sketches: 90 KB each, with ranks off by about 0.1% of the values.
+SKETCH_SIZE = 4096
+#: Ranks searched on either side of a quantile, as a share of the values.
+RANK_MARGIN = 0.005
+#: Groups with fewer values are searched whole.
+LEAST_SKETCHED = 10_000
+#: The ranges of so many groups are broadcast; those of more are joined by group.
+BROADCAST_GROUPS = 10_000
 
 
 def running_totals(
@@ -90,55 +100,86 @@ def exact_quantiles(
     keys: Sequence[str] = (),
     *,
     weight: str | None = None,
-    extra: DataFrame | None = None,
     bucket_rows: int = BUCKET_ROWS,
+    least_sketched: int = LEAST_SKETCHED,
 ) -> DataFrame:
     """One row per group: ``keys``, ``n`` and ``q0, q1, ...`` for ``quantiles``.
 
-    NULL values are left out. ``extra`` (columns ``keys``, ``_v``, ``_c``)
-    adds ``_c`` copies of ``_v`` to a group. Groups without values are absent.
+    NULL values are left out, as are groups with a NULL key or without values.
+    ``weight`` counts a row as that many copies; such rows are usually counts
+    already, so all their values are searched and no sketch is made.
     """
+    spark = df.sparkSession
     out_keys = list(keys)
     keys = out_keys or ["_all"]
     if not out_keys:
         df = df.withColumn("_all", F.lit(0))
-        if extra is not None:
-            extra = extra.withColumn("_all", F.lit(0))
     v = clean_double(value) if isinstance(value, str) else value.cast("double")
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
-    counts = (
-        df.select(*keys, v.alias("_v"), w.alias("_w"))
-        .filter(F.col("_v").isNotNull())
-        .groupBy(*keys, "_v")
-        .agg(F.sum("_w").alias("_c"))
-    )
-    if extra is not None:
-        counts = (
-            counts.unionByName(extra.select(*keys, "_v", F.col("_c").cast("long").alias("_c")))
-            .filter(F.col("_v").isNotNull() & (F.col("_c") > 0))
-            .groupBy(*keys, "_v")
-            .agg(F.sum("_c").alias("_c"))
+    values = df.select(*keys, v.alias("_v"), w.alias("_w")).dropna(subset=[*keys, "_v"])
+    whole = F.struct(F.col("_v").alias("value"), F.lit(False).alias("gap"))
+    if not weight:
+        # Written once, since the values are read for the sketches and again for the counts.
+        folder = job_folder(spark, "quantile-values")
+        values.write.parquet(folder)
+        values = spark.read.parquet(folder)
+        narrowed = _narrowed(values, quantiles, keys, least_sketched)
+        found = _at_ranks(narrowed, quantiles, keys, bucket_rows).checkpoint()
+        wrong = F.lit(False)
+        for i in range(len(quantiles)):
+            wrong = wrong | F.col(f"_lo{i}.gap") | F.col(f"_hi{i}.gap")
+        if not found.where(wrong).isEmpty():
+            found = _at_ranks(values.withColumn("_at", whole), quantiles, keys, bucket_rows)
+    else:
+        found = _at_ranks(values.withColumn("_at", whole), quantiles, keys, bucket_rows)
+
+    def between(i: int) -> Column:
+        low, high = F.col(f"_lo{i}.value"), F.col(f"_hi{i}.value")
+        return F.when(low == high, low).otherwise(low + F.col(f"_frac{i}") * (high - low)).alias(f"q{i}")
+
+    return found.select(*out_keys, "n", *[between(i) for i in range(len(quantiles))])
+
+
+def _narrowed(values: DataFrame, quantiles: Sequence[float], keys: list[str], least_sketched: int) -> DataFrame:
+    """Add ``_at``: the value near a wanted quantile, else the end of the range below it, marked as a gap."""
+    checkpoint_root(values.sparkSession)
+    small = F.kll_sketch_get_n_double("_sketch") < least_sketched
+
+    def end(q: float, side: int) -> Column:
+        rank = F.lit(min(1.0, max(0.0, q + side * RANK_MARGIN)))
+        return F.when(small, F.col("_least" if side < 0 else "_most")).otherwise(
+            F.kll_sketch_get_quantile_double("_sketch", rank)
         )
-    cumulative, _ = running_totals(counts, keys, "_v", "_c", bucket_rows=bucket_rows)
+
+    ends = (
+        values.groupBy(*keys)
+        .agg(F.kll_sketch_agg_double("_v", SKETCH_SIZE).alias("_sketch"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
+        .select(*keys, F.array(*[F.struct(end(q, -1).alias("low"), end(q, 1).alias("high")) for q in quantiles]).alias("_ranges"))
+        .checkpoint()  # sketches are random, and every task must see the same ranges
+    )
+    if ends.count() <= BROADCAST_GROUPS:
+        ranged = values.join(F.broadcast(ends), keys)
+    else:
+        ranged = lookup_join(values, ends, keys, "inner")
+    v, ranges = F.col("_v"), [F.col("_ranges")[i] for i in range(len(quantiles))]
+    near = F.lit(False)
+    for r in ranges:
+        near = near | v.between(r["low"], r["high"])
+    below = F.greatest(F.lit(float("-inf")), *[F.when(r["high"] < v, r["high"]) for r in ranges])
+    return ranged.withColumn("_at", F.struct(F.when(near, v).otherwise(below).alias("value"), (~near).alias("gap")))
+
+
+def _at_ranks(values: DataFrame, quantiles: Sequence[float], keys: list[str], bucket_rows: int) -> DataFrame:
+    """Per group, its size and the ``_at`` on either side of each quantile's position."""
+    counts = values.groupBy(*keys, "_at").agg(F.sum("_w").alias("_c")).where("_c > 0")
+    cumulative, _ = running_totals(counts, keys, "_at", "_c", bucket_rows=bucket_rows)
     ranked = cumulative.withColumnRenamed("_group_total", "n")
     aggs: list[Column] = []
     for i, q in enumerate(quantiles):
         pos = F.lit(float(q)) * (F.col("n") - 1)
-        low = F.floor(pos)
-        high = F.least(low + 1, F.col("n") - 1)
         aggs += [
-            F.min(F.when(F.col("_cum") > low, F.col("_v"))).alias(f"_lo{i}"),
-            F.min(F.when(F.col("_cum") > high, F.col("_v"))).alias(f"_hi{i}"),
-            F.first(pos - low).alias(f"_frac{i}"),
+            F.min(F.when(F.col("_cum") > F.floor(pos), F.col("_at"))).alias(f"_lo{i}"),
+            F.min(F.when(F.col("_cum") > F.ceil(pos), F.col("_at"))).alias(f"_hi{i}"),
+            F.first(pos - F.floor(pos)).alias(f"_frac{i}"),
         ]
-    picked = ranked.groupBy(*keys, "n").agg(*aggs)
-    return picked.select(
-        *out_keys,
-        "n",
-        *[
-            (F.col(f"_lo{i}") + F.col(f"_frac{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(
-                f"q{i}"
-            )
-            for i in range(len(quantiles))
-        ],
-    )
+    return ranked.groupBy(*keys, "n").agg(*aggs)

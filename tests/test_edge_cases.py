@@ -294,7 +294,8 @@ def test_all_tables_have_declared_keys():
     ]
 
 
-def test_exact_quantiles_match_spark_percentile(spark):
+@pytest.mark.parametrize("least_sketched", [10_000, 1])
+def test_exact_quantiles_match_spark_percentile(spark, least_sketched):
     import random
 
     from pyspark.sql import functions as F
@@ -306,7 +307,7 @@ def test_exact_quantiles_match_spark_percentile(spark):
     rows += [("a", 7.0)] * 1000
     df = spark.createDataFrame(rows, "g string, x double")
     qs = [0.0, 0.1, 0.25, 0.5, 0.9, 0.99, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, "x", qs, ["g"], bucket_rows=20).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "x", qs, ["g"], bucket_rows=20, least_sketched=least_sketched).collect()}
     want = df.groupBy("g").agg(
         F.count("x").alias("n"), *[F.percentile("x", q).alias(f"q{i}") for i, q in enumerate(qs)]
     )
@@ -316,12 +317,35 @@ def test_exact_quantiles_match_spark_percentile(spark):
             assert got[r.g][f"q{i}"] == pytest.approx(r[f"q{i}"], rel=1e-12)
 
 
-def test_exact_quantiles_weights_and_extra_copies(spark):
+def test_exact_quantiles_sort_only_values_near_the_ranks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from ledgerlens.operators import quantiles
+
+    searched = []
+    plain = quantiles.running_totals
+
+    def watched(counts, *args, **kwargs):
+        searched.append(counts.count())
+        return plain(counts, *args, **kwargs)
+
+    monkeypatch.setattr(quantiles, "running_totals", watched)
+    df = spark.range(200_000).selectExpr("CAST(pmod(xxhash64(id), 150000) AS DOUBLE) AS x")
+    want = df.agg(*[F.percentile("x", q) for q in (0.5, 0.99)]).first()
+    assert tuple(quantiles.exact_quantiles(df, "x", [0.5, 0.99]).first())[1:] == tuple(want)
+    assert len(searched) == 1 and searched[0] < 5_000
+
+    # Ranges that miss the wanted ranks are noticed.
+    monkeypatch.setattr(quantiles, "RANK_MARGIN", -0.02)
+    assert tuple(quantiles.exact_quantiles(df, "x", [0.5, 0.99]).first())[1:] == tuple(want)
+    assert len(searched) == 3 and searched[2] > 100_000
+
+
+def test_exact_quantiles_of_weighted_values(spark):
     from ledgerlens.operators.quantiles import exact_quantiles
 
-    df = spark.createDataFrame([(1.0, 2), (3.0, 1)], "x double, w long")
-    extra = spark.createDataFrame([(2.0, 1)], "_v double, _c long")
-    r = exact_quantiles(df, "x", [0.5], weight="w", extra=extra).first()
+    df = spark.createDataFrame([(1.0, 2), (3.0, 1), (2.0, 1), (9.0, 0)], "x double, w long")
+    r = exact_quantiles(df, "x", [0.5], weight="w").first()
     # values 1, 1, 2, 3: the median is 1.5
     assert (r.n, r.q0) == (4, 1.5)
     empty = spark.createDataFrame([(None,)], "x double")
@@ -337,8 +361,9 @@ def test_lookup_join_with_hot_keys_equals_plain_join(spark, how):
         "customer_id string, v int",
     )
     lookup = spark.createDataFrame([("HOT", "x"), ("C2", "y"), ("C3", None)], "customer_id string, seg string")
-    hot = hot_keys(facts, "customer_id", hot_fraction=0.1, min_hot_rows=2)
-    assert [r.customer_id for r in hot.collect()] == ["HOT"]
+    hot, pairs = hot_keys(facts, "customer_id", ["customer_id", "v"], hot_fraction=0.1, min_hot_rows=2)
+    assert hot == [r[0] for r in facts.where("customer_id = 'HOT' AND v = 0").selectExpr("xxhash64(customer_id)").collect()]
+    assert pairs == [] and hot_keys(facts.limit(0), "v", "customer_id") == [[], []]
     got = lookup_join(facts, lookup, "customer_id", how, hot=hot, salt_buckets=16)
     want = facts.join(lookup, "customer_id", how)
     assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
