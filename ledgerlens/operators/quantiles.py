@@ -30,15 +30,15 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import clean_double
 from ledgerlens.operators.joins import lookup_join
-from ledgerlens.session import checkpoint_root, job_folder
+from ledgerlens.session import job_folder
 
 BUCKET_ROWS = 1_000_000
 #: Size parameter of the sketches: 90 KB each, with ranks off by about 0.1% of the values.
 SKETCH_SIZE = 4096
 #: Ranks searched on either side of a quantile, as a share of the values.
 RANK_MARGIN = 0.005
-#: Groups with fewer values are searched whole.
-LEAST_SKETCHED = 10_000
+#: Groups with fewer values are searched whole, since a single task sorts them in a moment.
+LEAST_SKETCHED = 1_000_000
 #: The ranges of so many groups are broadcast; those of more are joined by group.
 BROADCAST_GROUPS = 10_000
 
@@ -61,16 +61,13 @@ def running_totals(
     bucket rows of a group gives each bucket's offset.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    folder = job_folder(spark, "running-totals")
-    df.write.parquet(f"{folder}/rows")
-    ranged = spark.read.parquet(f"{folder}/rows")
+    folder = job_folder(df.sparkSession, "running-totals")
+    ranged = _written(df, f"{folder}/rows")
     buckets = -(-ranged.count() // bucket_rows)
     if buckets > 1:
         # Written too, since a bucket must keep its rows when a task is repeated.
         parts = ranged.repartitionByRange(buckets, *keys, order).withColumn("_bucket", F.spark_partition_id())
-        parts.write.parquet(f"{folder}/buckets")
-        ranged = spark.read.parquet(f"{folder}/buckets")
+        ranged = _written(parts, f"{folder}/buckets")
     else:
         ranged = ranged.withColumn("_bucket", F.lit(0))
     totals = ranged.groupBy(*keys, "_bucket").agg(F.sum(amount).alias("_bucket_total"))
@@ -109,7 +106,6 @@ def exact_quantiles(
     ``weight`` counts a row as that many copies; such rows are usually counts
     already, so all their values are searched and no sketch is made.
     """
-    spark = df.sparkSession
     out_keys = list(keys)
     keys = out_keys or ["_all"]
     if not out_keys:
@@ -117,20 +113,23 @@ def exact_quantiles(
     v = clean_double(value) if isinstance(value, str) else value.cast("double")
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     values = df.select(*keys, v.alias("_v"), w.alias("_w")).dropna(subset=[*keys, "_v"])
-    whole = F.struct(F.col("_v").alias("value"), F.lit(False).alias("gap"))
     if not weight:
         # Written once, since the values are read for the sketches and again for the counts.
-        folder = job_folder(spark, "quantile-values")
-        values.write.parquet(folder)
-        values = spark.read.parquet(folder)
-        narrowed = _narrowed(values, quantiles, keys, least_sketched)
-        found = _at_ranks(narrowed, quantiles, keys, bucket_rows).checkpoint()
+        folder = job_folder(df.sparkSession, "quantiles")
+        values = _written(values, f"{folder}/values")
+    found = None
+    if not weight and values.count() >= least_sketched:
+        # Sketches are random, and every task must see the same ranges.
+        ranges = _written(_ranges(values, quantiles, keys, least_sketched), f"{folder}/ranges")
+        narrowed = _narrowed(values, ranges, len(quantiles), keys)
+        found = _written(_at_ranks(narrowed, quantiles, keys, bucket_rows), f"{folder}/found")
         wrong = F.lit(False)
         for i in range(len(quantiles)):
             wrong = wrong | F.col(f"_lo{i}.gap") | F.col(f"_hi{i}.gap")
         if not found.where(wrong).isEmpty():
-            found = _at_ranks(values.withColumn("_at", whole), quantiles, keys, bucket_rows)
-    else:
+            found = None
+    if found is None:
+        whole = F.struct(F.col("_v").alias("value"), F.lit(False).alias("gap"))
         found = _at_ranks(values.withColumn("_at", whole), quantiles, keys, bucket_rows)
 
     def between(i: int) -> Column:
@@ -140,9 +139,13 @@ def exact_quantiles(
     return found.select(*out_keys, "n", *[between(i) for i in range(len(quantiles))])
 
 
-def _narrowed(values: DataFrame, quantiles: Sequence[float], keys: list[str], least_sketched: int) -> DataFrame:
-    """Add ``_at``: the value near a wanted quantile, else the end of the range below it, marked as a gap."""
-    checkpoint_root(values.sparkSession)
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _ranges(values: DataFrame, quantiles: Sequence[float], keys: list[str], least_sketched: int) -> DataFrame:
+    """Per group, a range of values around each quantile that is all but sure to hold it."""
     small = F.kll_sketch_get_n_double("_sketch") < least_sketched
 
     def end(q: float, side: int) -> Column:
@@ -151,21 +154,24 @@ def _narrowed(values: DataFrame, quantiles: Sequence[float], keys: list[str], le
             F.kll_sketch_get_quantile_double("_sketch", rank)
         )
 
-    ends = (
+    return (
         values.groupBy(*keys)
         .agg(F.kll_sketch_agg_double("_v", SKETCH_SIZE).alias("_sketch"), F.min("_v").alias("_least"), F.max("_v").alias("_most"))
         .select(*keys, F.array(*[F.struct(end(q, -1).alias("low"), end(q, 1).alias("high")) for q in quantiles]).alias("_ranges"))
-        .checkpoint()  # sketches are random, and every task must see the same ranges
     )
-    if ends.count() <= BROADCAST_GROUPS:
-        ranged = values.join(F.broadcast(ends), keys)
+
+
+def _narrowed(values: DataFrame, ranges: DataFrame, n_ranges: int, keys: list[str]) -> DataFrame:
+    """Add ``_at``: the value if it is in a range, else the end of the range below it, marked as a gap."""
+    if ranges.count() <= BROADCAST_GROUPS:
+        ranged = values.join(F.broadcast(ranges), keys)
     else:
-        ranged = lookup_join(values, ends, keys, "inner")
-    v, ranges = F.col("_v"), [F.col("_ranges")[i] for i in range(len(quantiles))]
+        ranged = lookup_join(values, ranges, keys, "inner")
+    v, each = F.col("_v"), [F.col("_ranges")[i] for i in range(n_ranges)]
     near = F.lit(False)
-    for r in ranges:
+    for r in each:
         near = near | v.between(r["low"], r["high"])
-    below = F.greatest(F.lit(float("-inf")), *[F.when(r["high"] < v, r["high"]) for r in ranges])
+    below = F.greatest(F.lit(float("-inf")), *[F.when(r["high"] < v, r["high"]) for r in each])
     return ranged.withColumn("_at", F.struct(F.when(near, v).otherwise(below).alias("value"), (~near).alias("gap")))
 
 

@@ -8,10 +8,14 @@ in plain SQL over tables registered under their raw names.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import clean_double
 from ledgerlens.operators import credit, fraud
+from ledgerlens.operators.correlation import pair_correlations
+from ledgerlens.operators.joins import lookup_join
 from ledgerlens.plans import reports
-from ledgerlens.sources.tables import APPLICATIONS, BUREAU, read_raw
+from ledgerlens.sources.tables import APPLICATIONS, BUREAU, PROFILES, read_raw
 
 ANOMALY_FEATURES = ("loan_amount", "annual_income", "debt_to_income_ratio")
 
@@ -176,3 +180,51 @@ FROM a WHERE d IS NOT NULL GROUP BY 1
 def run_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit analysis end to end, as one long table of sections."""
     return reports.credit_report(_applications(spark, data_dir))
+
+
+APPLICATION_MEASURES = ("loan_amount", "annual_income", "debt_to_income_ratio", "credit_score", "default_flag")
+PROFILE_MEASURES = ("customer_age", "account_tenure", "product_holdings", "relationship_value", "behavioral_score")
+BUREAU_MEASURES = (
+    "credit_history_length",
+    "number_of_accounts",
+    "total_credit_limit",
+    "credit_utilization",
+    "payment_history",
+    "public_records",
+)
+
+
+def run_credit_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly everything numeric that is known of an applicant moves together.
+
+    Every loan application is matched to its customer's profile and bureau
+    record; a customer with several records counts with their mean. One row per
+    pair of features, over the applications that have both: features that say
+    the same can be left out of a model, and those that move with
+    ``default_flag`` deserve a place in it.
+    """
+    rows = read_raw(spark, data_dir, APPLICATIONS).select("customer_id", *APPLICATION_MEASURES)
+    for table, measures in ((PROFILES, PROFILE_MEASURES), (BUREAU, BUREAU_MEASURES)):
+        known = read_raw(spark, data_dir, table).where("customer_id IS NOT NULL").groupBy("customer_id")
+        rows = lookup_join(rows, known.agg(*[F.avg(clean_double(m)).alias(m) for m in measures]), "customer_id")
+    return pair_correlations(rows, [*APPLICATION_MEASURES, *PROFILE_MEASURES, *BUREAU_MEASURES])
+
+
+def _credit_feature_correlations_sql() -> str:
+    features = [*APPLICATION_MEASURES, *PROFILE_MEASURES, *BUREAU_MEASURES]
+    pairs = ", ".join(
+        f"{{'feature': '{a}', 'other': '{b}', 'n_rows': regr_count({a}, {b}), 'correlation': corr({a}, {b})}}"
+        for i, a in enumerate(features)
+        for b in features[i + 1 :]
+    )
+    means = [", ".join(f"avg({m}) AS {m}" for m in some) for some in (PROFILE_MEASURES, BUREAU_MEASURES)]
+    return f"""
+WITH p AS (SELECT customer_id, {means[0]} FROM customer_profiles GROUP BY 1),
+b AS (SELECT customer_id, {means[1]} FROM bureau_records GROUP BY 1),
+x AS (SELECT {", ".join(features)} FROM credit_applications LEFT JOIN p USING (customer_id) LEFT JOIN b USING (customer_id)),
+r AS (SELECT unnest([{pairs}]) AS pair FROM x)
+SELECT pair.feature, pair.other, pair.n_rows, pair.correlation FROM r
+"""
+
+
+CREDIT_FEATURE_CORRELATIONS_SQL = _credit_feature_correlations_sql()

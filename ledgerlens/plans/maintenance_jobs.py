@@ -15,6 +15,7 @@ from ledgerlens.functions.buckets import month_start
 from ledgerlens.functions.columns import parse_ymd_strict
 from ledgerlens.operators import changes
 from ledgerlens.operators.cleaning import parse_dates
+from ledgerlens.operators.curve import along_curve, lookup_cost
 from ledgerlens.operators.profiling import column_contents, row_counts
 from ledgerlens.session import job_folder
 from ledgerlens.sources.csv import load_csv, read_csv, write_csv
@@ -162,6 +163,28 @@ FROM card_transactions GROUP BY 2
 """
 
 
+#: Rows of a file in the lookup layout, and the least number of files.
+ROWS_PER_FILE = 1_000_000
+LEAST_FILES = 16
+
+
+def run_transaction_lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store card transactions so that lookups by customer and by time both read few files.
+
+    The monthly layout of the fact tables serves reports. Investigators instead
+    ask for one customer over all time, or for all cards within an hour. Returns
+    for either column how many of the files such a lookup opens on average.
+    """
+    out = job_folder(spark, "lookup-layout")
+    txns = read_raw(spark, data_dir, TRANSACTIONS)
+    columns = ["customer_id", "transaction_date"]
+    files = max(LEAST_FILES, -(-txns.count() // ROWS_PER_FILE))
+    along_curve(txns, columns, files).write.parquet(out)
+    stored = spark.read.parquet(out)
+    by_customer, by_time = (lookup_cost(stored, c) for c in columns)
+    return by_customer.unionByName(by_time)
+
+
 def run_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write card transactions as header CSV and read them back typed.
 

@@ -294,7 +294,7 @@ def test_all_tables_have_declared_keys():
     ]
 
 
-@pytest.mark.parametrize("least_sketched", [10_000, 1])
+@pytest.mark.parametrize("least_sketched", [1_000_000, 1])
 def test_exact_quantiles_match_spark_percentile(spark, least_sketched):
     import random
 
@@ -332,12 +332,12 @@ def test_exact_quantiles_sort_only_values_near_the_ranks(spark, monkeypatch):
     monkeypatch.setattr(quantiles, "running_totals", watched)
     df = spark.range(200_000).selectExpr("CAST(pmod(xxhash64(id), 150000) AS DOUBLE) AS x")
     want = df.agg(*[F.percentile("x", q) for q in (0.5, 0.99)]).first()
-    assert tuple(quantiles.exact_quantiles(df, "x", [0.5, 0.99]).first())[1:] == tuple(want)
+    assert tuple(quantiles.exact_quantiles(df, "x", [0.5, 0.99], least_sketched=10_000).first())[1:] == tuple(want)
     assert len(searched) == 1 and searched[0] < 5_000
 
     # Ranges that miss the wanted ranks are noticed.
     monkeypatch.setattr(quantiles, "RANK_MARGIN", -0.02)
-    assert tuple(quantiles.exact_quantiles(df, "x", [0.5, 0.99]).first())[1:] == tuple(want)
+    assert tuple(quantiles.exact_quantiles(df, "x", [0.5, 0.99], least_sketched=10_000).first())[1:] == tuple(want)
     assert len(searched) == 3 and searched[2] > 100_000
 
 

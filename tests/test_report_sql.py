@@ -36,6 +36,7 @@ CASES = [
         credit_jobs.run_bureau_utilization_default_rates,
         credit_jobs.BUREAU_UTILIZATION_DEFAULT_RATES_SQL,
     ),
+    (credit_jobs.run_credit_feature_correlations, credit_jobs.CREDIT_FEATURE_CORRELATIONS_SQL),
     (credit_jobs.run_approval_rates, credit_jobs.APPROVAL_RATES_SQL),
     (credit_jobs.run_application_vintage_defaults, credit_jobs.APPLICATION_VINTAGE_DEFAULTS_SQL),
 ]
