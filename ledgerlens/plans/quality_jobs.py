@@ -102,12 +102,12 @@ QUALITY_REPORT_SQL = _quality_report_sql()
 def run_approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of the card transactions with HyperLogLog distinct counts.
 
-    At a relative standard deviation of 1% (16,384 registers, about 8 KB
-    per column per task, whatever the table size) an error of 2% is two
-    standard deviations, so only columns whose true ratio lies within about
-    two points of the 0.95 cut-off can flip.
+    At a relative standard deviation of 0.4% (131,072 registers, about 64 KB
+    per column per task, whatever the table size) an error of 2% is five
+    standard deviations, so only columns whose true ratio lies within two
+    points of the 0.95 cut-off can flip.
     """
-    return profiling.quality_report(read_raw(spark, data_dir, TRANSACTIONS), approx_rsd=0.01)
+    return profiling.quality_report(read_raw(spark, data_dir, TRANSACTIONS), approx_rsd=0.004)
 
 
 def run_type_violations(spark: SparkSession, data_dir: str) -> DataFrame:
