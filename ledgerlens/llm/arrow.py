@@ -21,27 +21,32 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBat
     return df.mapInArrow(run, schema)
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 20_000) -> Iterator[pa.Table]:
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 20_000, size: int = 1 << 26
+) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no run of equal keys is cut in two.
 
-    The input is sorted by ``keys``. Each table holds at least ``rows`` rows,
-    unless it is the last, and at most one more run beyond them.
+    The input is sorted by ``keys``. A table is given out once it holds ``rows``
+    rows or ``size`` bytes, so long texts don't pile up in memory. Beyond that it
+    holds no more than twice the longest run and one batch.
     """
     held: list[pa.RecordBatch] = []
-    size = 0
+    n_rows = n_bytes = 0
     for batch in batches:
         held.append(batch)
-        size += batch.num_rows
-        if size < rows:
+        n_rows += batch.num_rows
+        n_bytes += batch.nbytes
+        if n_rows < rows and n_bytes < size:
             continue
         table = pa.Table.from_batches(held).combine_chunks()
         starts = run_starts(table, keys)
         if len(starts) > 1:
             yield table.slice(0, int(starts[-1]))
             table = table.slice(int(starts[-1]))
-        held, size = table.to_batches(), table.num_rows
-        rows = max(rows, 2 * size)  # a long run is joined a few times, not at each batch
-    if size:
+        held, n_rows, n_bytes = table.to_batches(), table.num_rows, table.nbytes
+        # A long run is joined a few times, not at each batch.
+        rows, size = max(rows, 2 * n_rows), max(size, 2 * n_bytes)
+    if n_rows:
         yield pa.Table.from_batches(held).combine_chunks()
 
 

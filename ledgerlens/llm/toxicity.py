@@ -41,13 +41,20 @@ def toxicity_grades(
 ) -> DataFrame:
     """Learn toxicity from ``labels`` (doc_id, toxic 0/1) and grade every text.
 
-    Grades are 0 (clean), 1 (mild) and 2 (severe). Returns doc_id, severity
+    Grades are 0 (clean), 1 (mild) and 2 (severe). The labels don't say how
+    severe a text is, so grades are made for training: a toxic text is severe if
+    it holds more toxic words than half of them do, where a word is toxic if it
+    is ten times as common among toxic texts. ``severity`` thus tells how much
+    toxic language a text holds, not how grave its worst word is. Returns doc_id, severity
     (the expected grade), p_toxic (probability of grade 1 or more) and toxic
     (that probability is at least a half), one row per row of ``docs``. Texts
     that are null or without words have no features and come out clean. The
     model is trained on at most ``max_labelled`` labelled documents, as many
     toxic as clean ones if there are enough, weighted back to their true
-    shares. Without labels of both kinds nothing is toxic.
+    shares. The model knows the ``n_features`` words and stems that mark toxic
+    texts best, all of them at least four times as common there: a toxic text
+    with none of them is not found, and no word speaks for a text. Without
+    labels of both kinds nothing is toxic.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
