@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.features import normalize_feature_text
 from ledgerlens.plans import load_jobs
-from ledgerlens.plans.load import append_delivery, load_folder, warehouse_load
+from ledgerlens.plans.load import append_delivery, collapse_repeats, load_folder, warehouse_load
 from ledgerlens.sources.tables import TRANSACTIONS, read_datasets
 from ledgerlens.sources.warehouse_schema import WAREHOUSE
 
@@ -189,3 +189,11 @@ def test_a_partial_delivery_leaves_other_tables_alone(spark, sf0001):
             assert r.appended_rows > 0 and r.stored_rows >= whole[r.table_name]
         else:
             assert (r.appended_rows, r.rejected_rows, r.stored_rows) == (0, 0, whole[r.table_name])
+
+
+def test_only_rows_of_repeated_keys_are_grouped(spark):
+    rows = [("a", 1), ("a", 1), ("b", 1), ("b", 2), ("c", None), (None, 1), (None, 1), (None, 2)]
+    raw = spark.createDataFrame(rows, "id string, n int")
+    repeated = raw.where("id IS NULL OR id IN ('a', 'b')").select(F.xxhash64("id").alias("_key")).distinct()
+    collapsed = {tuple(r) for r in collapse_repeats(raw, "id", repeated).collect()}
+    assert collapsed == {("a", 1, 2), ("b", 1, 1), ("b", 2, 1), ("c", None, 1), (None, 1, 2), (None, 2, 1)}
