@@ -23,7 +23,8 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_monthly_monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month: changed patterns, new fraud types, score quality and false alarms."""
     folder = job_folder(spark, "monitoring")
-    latest_version(read_raw(spark, data_dir, TRANSACTIONS), "transaction_id").write.parquet(folder)
+    columns = ["transaction_date", "fraud_flag", "investigation_status", "merchant_category", "transaction_type", "location"]
+    latest_version(read_raw(spark, data_dir, TRANSACTIONS), "transaction_id").select(columns).write.parquet(folder)
     return monitoring.monthly_report(spark.read.parquet(folder), _predictions(spark, data_dir))
 
 
