@@ -37,12 +37,15 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # A null marker no field can hold, so only an empty unquoted field reads as
 # NULL and a quoted empty field stays an empty text.
 NO_TOKEN = "\u0000"
+#: Rows of a written file at most. A file with quoted line breaks is read by one task.
+ROWS_PER_FILE = 250_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as header CSV part files under ``path``."""
+    """Write ``df`` as header CSV part files of bounded length under ``path``."""
     (
         df.write.mode(mode)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from datetime import datetime
 
+from ledgerlens.sources import csv
 from ledgerlens.sources.csv import read_csv, write_csv
 from ledgerlens.sources.jdbc import export_warehouse, read_jdbc, write_jdbc
 from tests.compare import assert_same_rows
@@ -81,3 +82,11 @@ def test_csv_feeds_load_with_declared_types(spark, sf0001):
         original = read_raw(spark, sf0001, table)
         assert df.schema == original.schema
         assert_same_rows([tuple(r) for r in df.collect()], [tuple(r) for r in original.collect()], rel=0.0)
+
+
+def test_csv_files_are_bounded_however_large_a_task_is(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    rows = spark.range(95).coalesce(1)
+    csv.write_csv(rows, f"{tmp_path}/rows")
+    assert len(list(tmp_path.glob("rows/*.csv"))) == 10
+    assert csv.read_csv(spark, f"{tmp_path}/rows", rows.schema, multi_line=True).count() == 95
