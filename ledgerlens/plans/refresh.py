@@ -15,6 +15,7 @@ again changes nothing more: a refresh that was stopped is simply started anew.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 from datetime import datetime
 
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.changes import PROFILE_UPDATE_COLUMNS, cascade_delete, latest_updates, upsert_profiles
 from ledgerlens.operators.conform import conform, timestamp_literal
-from ledgerlens.operators.integrity import value_violations
-from ledgerlens.operators.joins import lookup_join
+from ledgerlens.operators.integrity import violation_reasons
+from ledgerlens.operators.joins import broadcast_if_small, lookup_join
 from ledgerlens.plans.load import REASON_UNKNOWN_CUSTOMER, quarantine_json, stored_counts
 from ledgerlens.sources.tables import PROFILE_UPDATES, raw_schema
 from ledgerlens.sources.warehouse import QUARANTINE, Warehouse
@@ -44,8 +45,7 @@ def merge_updates(warehouse: Warehouse, updates: DataFrame, load_ts: datetime) -
     Updates that break a declared type go to the quarantine, once however
     often the feed is merged, and don't count.
     """
-    reasons = F.array_distinct(F.transform(value_violations(updates, UPDATE_TABLE), lambda v: v["reason"]))
-    checked = updates.withColumn("_reasons", reasons)
+    checked = updates.withColumn("_reasons", violation_reasons(updates, UPDATE_TABLE))
     rejected = checked.where(F.size("_reasons") > 0).select(
         F.lit(PROFILE_UPDATES).alias("table_name"),
         F.col("update_id").cast("string").alias("key_value"),
@@ -72,7 +72,17 @@ def retry_quarantined(warehouse: Warehouse, load_ts: datetime) -> None:
 
     Rows that share their key with a stored row or another such row stay in
     quarantine. A row leaves it once its key is stored for its customer.
+    Waiting rows are few as a rule: they are written first, so that stored
+    rows can be compared with them where they lie.
     """
+    staging = f"staging_{uuid.uuid4().hex[:12]}"
+    try:
+        _retry(warehouse, load_ts, staging)
+    finally:
+        warehouse.drop_staging(staging)
+
+
+def _retry(warehouse: Warehouse, load_ts: datetime, staging: str) -> None:
     customers = warehouse.table(PROFILES_TABLE.name).select("customer_id")
     quarantine = warehouse.table(QUARANTINE)
     only_unknown = F.col("reasons") == F.array(F.lit(REASON_UNKNOWN_CUSTOMER))
@@ -83,11 +93,13 @@ def retry_quarantined(warehouse: Warehouse, load_ts: datetime) -> None:
         waiting = quarantine.where((F.col("table_name") == table.raw) & only_unknown)
         rows = waiting.select(F.from_json("row_json", raw_schema(table.raw)).alias("_row")).select("_row.*").distinct()
         known = lookup_join(rows, customers, "customer_id", "left_semi").select(rows.columns)
+        known = warehouse.stage(f"{staging}_{table.raw}", known)
         single = known.groupBy(table.key).agg(F.count(F.lit(1)).alias("_rows")).where("_rows = 1").select(table.key)
-        taken = warehouse.stored_keys(table).join(single, table.key, "left_semi")
+        single = broadcast_if_small(single)
+        taken = warehouse.table(table.name).select(table.key).join(single, table.key, "left_semi")
         new = known.join(single.join(taken, table.key, "left_anti"), table.key, "left_semi")
         warehouse.append(table, conform(new, table, load_ts))
-        now_stored.append(_keys_of_customers(warehouse, table, waiting))
+        now_stored.append(_keys_of_customers(warehouse, table, waiting, f"{staging}_{table.raw}_waiting"))
     done = now_stored[0]
     for part in now_stored[1:]:
         done = done.unionByName(part)
@@ -96,12 +108,13 @@ def retry_quarantined(warehouse: Warehouse, load_ts: datetime) -> None:
     warehouse.replace(QUARANTINE, left)
 
 
-def _keys_of_customers(warehouse: Warehouse, table: Table, waiting: DataFrame) -> DataFrame:
+def _keys_of_customers(warehouse: Warehouse, table: Table, waiting: DataFrame, staging: str) -> DataFrame:
     """Keys of waiting rows that are stored for the customer whom the row names."""
     place = list(dict.fromkeys([table.key, "customer_id"]))
     fields = [F.get_json_object("row_json", f"$.{c}").alias(c) for c in place]
     stored = warehouse.table(table.name).select(*place)
-    found = stored.join(waiting.select(*fields).distinct(), place, "left_semi")
+    named = broadcast_if_small(warehouse.stage(staging, waiting.select(*fields).distinct()))
+    found = stored.join(named, place, "left_semi")
     return found.select(F.lit(table.raw).alias("table_name"), F.col(table.key).alias("key_value")).distinct()
 
 
