@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.buckets import month_start
 from ledgerlens.functions.columns import WHITE_SPACE
+from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.session import written
 
 
 def category_text() -> Column:
@@ -47,7 +49,8 @@ def new_fraud_types(txns: DataFrame, days: int = 30) -> DataFrame:
 
     A kind is a merchant category, transaction type and location; rows with a
     NULL in these or in the time are left out. ``txns`` has one row per
-    transaction.
+    transaction. The first frauds are written at once: there is one row per
+    kind, so transactions needn't be shuffled to meet them.
     """
     kind = ["merchant_category", "transaction_type", "location"]
     at = F.col("transaction_date")
@@ -58,7 +61,7 @@ def new_fraud_types(txns: DataFrame, days: int = 30) -> DataFrame:
     firsts = rows.filter(fraud).groupBy(*kind).agg(F.min(at).alias("first_fraud"))
     soon = at < F.timestamp_add("DAY", F.lit(days), F.col("first_fraud"))
     return (
-        rows.join(firsts, kind)
+        rows.join(broadcast_if_small(written(firsts, "first-frauds")), kind)
         .groupBy(*kind, "first_fraud")
         .agg(
             F.count(F.when(at < F.col("first_fraud"), 1)).alias("clean_before"),

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import duckdb
 import pytest
 
+from ledgerlens.operators.investigations import new_fraud_types
 from ledgerlens.plans import history_jobs as h
 from ledgerlens.plans import monitoring_jobs as m
 from tests.compare import RAW_TABLES, assert_same_rows
@@ -38,3 +41,24 @@ def test_job_matches_sql(spark, request, folder, job, sql):
     result = job(spark, data_dir)
     assert result.columns == [d[0] for d in cursor.description]
     assert_same_rows([tuple(r) for r in result.collect()], cursor.fetchall())
+
+
+@pytest.fixture
+def large_tables(spark):
+    """Spark plans joins as if every table were large."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_first_frauds_meet_transactions_in_place(spark, large_tables, capsys):
+    day = datetime(2025, 1, 1)
+    txns = spark.createDataFrame(
+        [("Food ", "purchase", "Rome", day, 0), ("food", "purchase", "Rome", day + timedelta(1), 1), ("food", "refund", "Rome", day, 0)],
+        "merchant_category string, transaction_type string, location string, transaction_date timestamp_ntz, fraud_flag int",
+    )
+    found = new_fraud_types(txns)
+    found.explain()
+    assert [tuple(r) for r in found.collect()] == [("food", "purchase", "Rome", day + timedelta(1), 1, 1, 1)]
+    assert "SortMergeJoin" not in capsys.readouterr().out
