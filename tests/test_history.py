@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import duckdb
 import pytest
 
+from ledgerlens.operators.history import application_history
 from ledgerlens.operators.investigations import new_fraud_types
 from ledgerlens.plans import history_jobs as h
 from ledgerlens.plans import monitoring_jobs as m
@@ -62,3 +63,18 @@ def test_first_frauds_meet_transactions_in_place(spark, large_tables, capsys):
     found.explain()
     assert [tuple(r) for r in found.collect()] == [("food", "purchase", "Rome", day + timedelta(1), 1, 1, 1)]
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_card_use_is_grouped_once(spark, large_tables, capsys):
+    applied = [("A1", "C1", date(2025, 3, 1)), ("A2", "C1", date(2025, 3, 2)), ("A3", "C2", None)]
+    applications = spark.createDataFrame(applied, "application_id string, customer_id string, application_date date")
+    used = [("C1", datetime(2025, 3, 1, hour), amount) for hour, amount in ((1, 5.0), (2, None), (3, -1.0))]
+    txns = spark.createDataFrame(used, "customer_id string, transaction_date timestamp_ntz, amount double")
+    found = {r[0]: tuple(r)[3:] for r in application_history(applications, txns).collect()}
+    assert found == {
+        "A1": (0, 0, 0.0, None, None),
+        "A2": (1, 3, 4.0, 5.0, datetime(2025, 3, 1, 3)),
+        "A3": (None, None, None, None, None),
+    }
+    application_history(applications.limit(0), txns).explain()
+    assert "partial_count(1)" not in capsys.readouterr().out
