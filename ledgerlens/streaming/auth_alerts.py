@@ -47,6 +47,8 @@ def auth_alerts(
     customer_id, transaction_id, event_time and value.
     """
     spark = stream.sparkSession
+    # A batch is read several times, each time with all its columns: a place in the order of arrival is costly.
+    stream = stream.select("transaction_id", "customer_id", "transaction_date", "amount", "merchant_category", "location", "fraud_flag")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where("transaction_date IS NOT NULL").withColumn("day", F.to_date("transaction_date"))

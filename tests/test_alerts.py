@@ -4,6 +4,8 @@ import pytest
 
 from ledgerlens.operators.alerts import RULES, alert_precision, stepped_up_auth_flags
 from ledgerlens.sources.tables import TRANSACTIONS, raw_schema
+from ledgerlens.streaming import auth_alerts
+from ledgerlens.streaming.runner import file_stream
 from tests.cards import card_days
 
 
@@ -34,3 +36,11 @@ def test_every_rule_has_a_precision_row(cards):
     }
     quiet = {r.rule: (r.flagged, r.precision) for r in alert_precision(cards.where("transaction_id = 'new'")).collect()}
     assert quiet == dict.fromkeys(RULES, (0, None))
+
+
+def test_alert_batches_carry_no_arrival_order(spark, tmp_path, monkeypatch):
+    spark.createDataFrame(card_days()[0], raw_schema(TRANSACTIONS)).write.parquet(f"{tmp_path}/cards")
+    read = []
+    monkeypatch.setattr(auth_alerts, "run_to_end", lambda stream, *_: read.append(stream.columns))
+    auth_alerts.auth_alerts(file_stream(spark, f"{tmp_path}/cards", TRANSACTIONS), f"{tmp_path}/alerts")
+    assert len(read) == 2 and "_arrival" not in read[0]
