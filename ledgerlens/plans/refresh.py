@@ -98,7 +98,7 @@ def _retry(warehouse: Warehouse, load_ts: datetime, staging: str) -> None:
         single = broadcast_if_small(single)
         taken = warehouse.table(table.name).select(table.key).join(single, table.key, "left_semi")
         new = known.join(single.join(taken, table.key, "left_anti"), table.key, "left_semi")
-        warehouse.append(table, conform(new, table, load_ts))
+        warehouse.append(table, conform(new, table, load_ts), known.count())
         now_stored.append(_keys_of_customers(warehouse, table, waiting, f"{staging}_{table.raw}_waiting"))
     done = now_stored[0]
     for part in now_stored[1:]:
