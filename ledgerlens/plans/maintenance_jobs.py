@@ -31,6 +31,7 @@ from ledgerlens.sources.tables import (
     raw_schema,
     read_raw,
 )
+from ledgerlens.sources.warehouse import sorting_tasks
 
 CASCADE_TABLES = (PROFILES, BUREAU, APPLICATIONS, PREDICTIONS, TRANSACTIONS)
 
@@ -123,7 +124,7 @@ def clustered_write(df: DataFrame, date_col: str, key: str, path: str) -> None:
     day = parse_ymd_strict(d, date_col) if dict(df.dtypes)[date_col] == "string" else F.to_date(d)
     (
         df.withColumn("month", month_start(day))
-        .repartitionByRange("month", "customer_id", key)
+        .repartitionByRange(*sorting_tasks(df.sparkSession, df.count()), "month", "customer_id", key)
         .sortWithinPartitions("month", "customer_id")
         .write.partitionBy("month")
         .parquet(path)
@@ -136,7 +137,8 @@ def run_cluster_fact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, (date_col, key) in FACT_DATES.items():
         clustered_write(read_raw(spark, data_dir, table), date_col, key, f"{out}/{table}")
     profiles = read_raw(spark, data_dir, PROFILES)
-    profiles.repartitionByRange("city", "customer_id").sortWithinPartitions("city").write.parquet(
+    tasks = sorting_tasks(spark, profiles.count())
+    profiles.repartitionByRange(*tasks, "city", "customer_id").sortWithinPartitions("city").write.parquet(
         f"{out}/{PROFILES}"
     )
     parts = [

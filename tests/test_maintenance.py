@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import changes
 from ledgerlens.plans import maintenance_jobs as mj
+from ledgerlens.sources import warehouse
 from ledgerlens.sources.tables import PROFILE_UPDATES, PROFILES, read_raw
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_rows
 
@@ -46,3 +48,14 @@ def test_clustered_tables_keep_every_row(spark, sf0001):
     names, expected = duckdb_rows(sf0001, "SELECT count(*) FROM card_transactions")
     total = sum(r.row_count for r in mj.run_cluster_fact_tables(spark, sf0001).collect() if r.table_name == "card_transactions")
     assert total == expected[0][0]
+
+
+def test_no_task_sorts_too_many_rows_of_a_clustered_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", 50)
+    customer = F.col("id").cast("string").alias("customer_id")
+    rows = spark.range(2_000).select("id", customer, F.lit("2025-01-01").alias("day"))
+    mj.clustered_write(rows, "day", "id", f"{tmp_path}/facts")
+    written = spark.read.parquet(f"{tmp_path}/facts").groupBy(F.col("_metadata.file_path")).count()
+    sizes = [r["count"] for r in written.collect()]
+    assert sum(sizes) == 2_000
+    assert max(sizes) < 3 * 50  # ranges are cut at sampled rows, so they are not all equal
